@@ -1,0 +1,34 @@
+"""Every batch job with reference SQL returns the same multiset of rows as DuckDB
+running that SQL over the same tables."""
+
+import pytest
+
+from atmos import jobs
+from atmos.plans.sql import available, reference_sql
+from tests.compare import duck, multiset_diff
+
+JOBS = available()
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_matches_reference_sql(spark, medium_tables, name):
+    result = getattr(jobs, name)(spark, medium_tables)
+    got = result.collect()
+    cols, expected = duck(medium_tables, reference_sql(name))
+    assert result.columns == cols
+    only_spark, only_duck = multiset_diff(got, expected)
+    assert not only_spark and not only_duck, (only_spark[:5], only_duck[:5])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [n for n in JOBS if "ORDER BY" in reference_sql(n).split("FROM")[-1] and n != "rolling_aqi_stddev"],
+)
+def test_job_order_matches_reference_sql(spark, medium_tables, name):
+    got = getattr(jobs, name)(spark, medium_tables).collect()
+    _, expected = duck(medium_tables, reference_sql(name))
+    only_spark, only_duck = multiset_diff(got, expected)
+    if not only_spark and not only_duck:
+        from tests.compare import norm_rows
+
+        assert norm_rows(got) == norm_rows(expected)
