@@ -1,0 +1,6 @@
+"""Structured Streaming jobs over the clean reading topic: threshold alerts,
+event-time windowed averages, the raw-feed flattener and landing-folder ingest.
+
+Every transformation here is an ordinary DataFrame function, so the same code runs
+on a streaming DataFrame (``readStream``) or on a batch one; ``runner`` starts,
+resumes and drains the streaming queries."""

@@ -1,34 +1,33 @@
-"""Every batch job with reference SQL returns the same multiset of rows as DuckDB
-running that SQL over the same tables."""
+"""Every job with reference SQL returns the same multiset of rows (and, where the
+SQL orders its output, the same order) as DuckDB running that SQL over the same
+tables."""
 
 import pytest
 
 from atmos import jobs
-from atmos.plans.sql import available, reference_sql
-from tests.compare import duck, multiset_diff
+from atmos.plans import sql as plan_sql
+from atmos.streaming import jobs as stream_jobs
+from atmos.streaming import sql as stream_sql
+from tests.compare import duck, multiset_diff, norm_rows
 
-JOBS = available()
+CASES = [(n, jobs, plan_sql) for n in plan_sql.available()] + [
+    (n, stream_jobs, stream_sql) for n in stream_sql.available()
+]
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_reference_sql(spark, medium_tables, name):
-    result = getattr(jobs, name)(spark, medium_tables)
+def _ordered(sql: str) -> bool:
+    tail = sql.rsplit(")", 1)[-1]
+    return "ORDER BY" in tail
+
+
+@pytest.mark.parametrize("name,module,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql(spark, medium_tables, name, module, sql):
+    result = getattr(module, name)(spark, medium_tables)
     got = result.collect()
-    cols, expected = duck(medium_tables, reference_sql(name))
+    text = sql.reference_sql(name)
+    cols, expected = duck(medium_tables, text)
     assert result.columns == cols
     only_spark, only_duck = multiset_diff(got, expected)
     assert not only_spark and not only_duck, (only_spark[:5], only_duck[:5])
-
-
-@pytest.mark.parametrize(
-    "name",
-    [n for n in JOBS if "ORDER BY" in reference_sql(n).split("FROM")[-1] and n != "rolling_aqi_stddev"],
-)
-def test_job_order_matches_reference_sql(spark, medium_tables, name):
-    got = getattr(jobs, name)(spark, medium_tables).collect()
-    _, expected = duck(medium_tables, reference_sql(name))
-    only_spark, only_duck = multiset_diff(got, expected)
-    if not only_spark and not only_duck:
-        from tests.compare import norm_rows
-
+    if _ordered(text) and "PARTITION BY city ORDER BY" not in text:
         assert norm_rows(got) == norm_rows(expected)
