@@ -69,36 +69,44 @@ def dropped_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_message_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw feed messages counted by reported status (NULL: not a JSON object or no status)."""
     return quality.feed_message_status(read_table(spark, folder, FEED_MESSAGES))
 
 
 def raw_daily_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw column: NULL values and values the cleaner cannot parse."""
     return quality.raw_daily_profile(read_table(spark, folder, DAILY_RAW))
 
 
 def feed_location_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable readings per polled location and the time of the latest."""
     return quality.feed_location_coverage(
         read_table(spark, folder, FEED_LOCATIONS), read_table(spark, folder, FEED_MESSAGES)
     )
 
 
 def repeated_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings delivered more than once for one city, state and time, with distinct versions."""
     return quality.repeated_polls(read_table(spark, folder, FEED_MESSAGES))
 
 
 def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: eligible for ingest, data lines, files with identical bytes."""
     return quality.landing_file_audit(read_table(spark, folder, LANDING_FILES))
 
 
 def dedupe_site_days(spark: SparkSession, folder: str) -> DataFrame:
+    """One deterministic whole row per site (state, county, number) and day."""
     return quality.dedupe_site_days(_daily(spark, folder))
 
 
 def duplicate_site_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Site-days reported more than once and how many distinct versions each has."""
     return quality.duplicate_site_days(_daily(spark, folder))
 
 
 def site_days_with_row_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Every daily row tagged with a unique 64-bit row id."""
     return quality.with_row_id(_daily(spark, folder))
 
 
@@ -111,108 +119,134 @@ def raw_state_average_aqi(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sites_per_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct site numbers per state, as the historical report counts them."""
     return reports.sites_per_state(_daily(spark, folder))
 
 
 def sites_per_state_full_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct sites (county and number) per state."""
     return reports.sites_per_state(_daily(spark, folder), site_key=("county", "site_num"))
 
 
 def global_mean_no2(spark: SparkSession, folder: str) -> DataFrame:
+    """National NO2: mean over site numbers of each site's mean daily concentration."""
     return reports.global_mean(_daily(spark, folder), "NO2")
 
 
 def global_mean_by_pollutant(spark: SparkSession, folder: str) -> DataFrame:
+    """National mean of site means for all four pollutants, sites by state, county and number."""
     return reports.global_mean_by_pollutant(_daily(spark, folder))
 
 
 def top_ozone_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """The five cities with the highest ozone AQI, each city's sites weighted equally."""
     return reports.top_cities(_daily(spark, folder), "O3", 5)
 
 
 def top_cities_by_pollutant(spark: SparkSession, folder: str) -> DataFrame:
+    """The five cities with the highest AQI for every pollutant."""
     return reports.top_cities_by_pollutant(_daily(spark, folder), 5)
 
 
 def top_cities_state_qualified(spark: SparkSession, folder: str) -> DataFrame:
+    """The five (state, city) pairs with the highest ozone AQI."""
     return reports.top_cities_state_qualified(_daily(spark, folder), "O3", 5)
 
 
 def state_average_aqi(spark: SparkSession, folder: str) -> DataFrame:
+    """Average AQI per state and pollutant, each (site number, day) counted once."""
     return reports.state_average_aqi(_daily(spark, folder))
 
 
 def state_average_aqi_full_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Average AQI per state and pollutant, each (state, county, number, day) counted once."""
     return reports.state_average_aqi(_daily(spark, folder), site_key=reports.FULL_SITE)
 
 
 def winter_combined_aqi(spark: SparkSession, folder: str) -> DataFrame:
+    """Average combined AQI per city over 21 December to 20 March, highest first."""
     return reports.winter_combined_aqi(_daily(spark, folder))
 
 
 def winter_combined_aqi_state_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Winter combined AQI per (state, city), same-named cities kept apart."""
     return reports.winter_combined_aqi(
         _daily(spark, folder), by=("state", "city"), site_key=reports.FULL_SITE
     )
 
 
 def monthly_peak_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of daily maxima per calendar month for each pollutant, in time order."""
     return reports.monthly_peak_trend(_daily(spark, folder))
 
 
 def monthly_peak_trend_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of daily maxima per state and calendar month for each pollutant."""
     return reports.monthly_peak_trend(_daily(spark, folder), by=("state",))
 
 
 def report_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 20 rows of the monthly peak trend."""
     return reports.preview(reports.monthly_peak_trend(_daily(spark, folder)), 20)
 
 
 def common_peak_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Most frequent hour of the daily maximum per county and pollutant, with its count."""
     return reports.common_peak_hour(_daily(spark, folder))
 
 
 def peak_hour_by_state_county(spark: SparkSession, folder: str) -> DataFrame:
+    """Most frequent peak hour per (state, county) and pollutant."""
     return reports.common_peak_hour(_daily(spark, folder), by=("state", "county"))
 
 
 def peak_hours_outer_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The peak-hour report as four per-pollutant tables merged by full outer joins."""
     return reports.peak_hours_outer_merge(_daily(spark, folder))
 
 
 def rolling_aqi_stddev(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolling 30-row standard deviation of each AQI within a city, for every row."""
     return reports.rolling_aqi_stddev(_daily(spark, folder))
 
 
 def volatility_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities ranked by average rolling AQI deviation, most volatile first."""
     return reports.volatility_ranking(_daily(spark, folder))
 
 
 def volatility_ranking_state_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Volatility ranking with cities qualified by state."""
     return reports.volatility_ranking(_daily(spark, folder), by=("state", "city"))
 
 
 def no2_trend_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares NO2 AQI trend per day for each state, fastest rise first."""
     return reports.aqi_trend(_daily(spark, folder), "NO2")
 
 
 def aqi_trend_all_pollutants(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares AQI trend per pollutant and state, ranked within the pollutant."""
     return reports.aqi_trend_all_pollutants(_daily(spark, folder))
 
 
 def seasonal_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Average AQI per year and season, years ranked within each season."""
     return reports.seasonal_ranking(_daily(spark, folder))
 
 
 def monitoring_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, distinct sites and distinct days per state and year."""
     return reports.monitoring_coverage(_daily(spark, folder))
 
 
 def state_year_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean concentration and mean AQI of each pollutant per state and year."""
     return reports.state_year_means(_daily(spark, folder))
 
 
 def rows_with_any_aqi(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily rows that carry at least one AQI value."""
     return reports.rows_with_any_aqi(_daily(spark, folder))
 
 
