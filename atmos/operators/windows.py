@@ -55,28 +55,47 @@ def rolling_stddev(
     chunk_rows: int = 8192,
 ) -> DataFrame:
     """Trailing sample standard deviation of each of ``cols`` over the current row and
-    up to ``rows - 1`` preceding rows of its ``by`` group, in ``order``.
-
-    NULLs are ignored; fewer than two values give NULL.  Every input row is kept.
-
-    To keep a hot group from landing in one task, rows are numbered within their
-    group (``sequence_number``) and cut into chunks of ``chunk_rows``; each chunk's
-    window partition also receives the last ``rows - 1`` rows of the chunk before
-    it as read-only context, so every frame is complete and partitions stay
-    bounded by ``chunk_rows + rows - 1`` rows."""
-    by, cols = list(by), list(cols)
+    up to ``rows - 1`` preceding rows of its ``by`` group, in ``order`` (ascending,
+    NULL first).  NULLs are ignored; fewer than two values give NULL.  Every input
+    row is kept.
+
+    A plain ``partitionBy(by)`` window sends a whole group to one task, which fails
+    when one group (a hot city) holds a large share of the data.  Instead the group
+    is cut into chunks of about ``chunk_rows`` rows along ``order[0]`` (the day):
+
+    * per-(group, day) row counts -- one small row per day -- give each day's
+      starting position in its group, hence its chunk;
+    * rows of days within ``rows - 1`` positions of a later chunk are also copied
+      into that chunk as read-only context, so every frame is complete;
+    * the window runs over (group, chunk), and only each chunk's own rows are kept.
+
+    The rows are exchanged once, on (group, chunk); the day table is joined to
+    them by Spark's choice of broadcast (when small) or shuffle."""
+    by, order, cols = list(by), list(order), list(cols)
     names = list(names or [f"stddev_{c}" for c in cols])
     if chunk_rows < rows:
         raise ValueError("chunk_rows must be at least the frame length")
-    seq = sequence_number(df, by, order, "_seq")
-    home = F.floor(F.col("_seq") / F.lit(chunk_rows))
-    tail = (F.col("_seq") % F.lit(chunk_rows)) >= F.lit(chunk_rows - (rows - 1))
-    copies = F.when(tail, F.array(home, home + 1)).otherwise(F.array(home))
-    spread = seq.withColumn("_chunk", F.explode(copies)).withColumn(
-        "_home", F.col("_chunk") == home
+    first = order[0]
+    counts = df.groupBy(*by, first).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = (
+        Window.partitionBy(*by)
+        .orderBy(F.asc_nulls_first(first))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    start = F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    chunks = counts.select(
+        F.struct(*by, first).alias("_gk"),
+        F.floor(start / F.lit(chunk_rows)).alias("_c0"),
+        F.floor((start + F.col("_n") - 1 + F.lit(rows - 1)) / F.lit(chunk_rows)).alias("_c1"),
+    )
+    keyed = df.withColumn("_gk", F.struct(*by, first)).join(chunks, "_gk")
+    spread = keyed.withColumn("_chunk", F.explode(F.sequence("_c0", "_c1"))).withColumn(
+        "_home", F.col("_chunk") == F.col("_c0")
     )
     frame = (
-        Window.partitionBy(*by, "_chunk").orderBy("_seq").rowsBetween(-(rows - 1), 0)
+        Window.partitionBy(*by, "_chunk")
+        .orderBy(*[_asc(c) for c in order])
+        .rowsBetween(-(rows - 1), 0)
     )
     out = spread.select(
         *df.columns,
