@@ -13,23 +13,41 @@ _READ_OPTIONS = {"timeZone": "UTC"}
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one well-formed JSON object.
-
-    ``from_json`` returns partial results for a cut-off document; this check
-    (``json_object_keys`` is NULL for anything but a complete object) lets the
-    decoder turn such messages into all-NULL rows instead."""
+    """True when the text is one well-formed JSON object."""
     return F.json_object_keys(text).isNotNull()
 
 
+# Name of the field that receives a payload the parser rejects.
+_CORRUPT = "_corrupt_record"
+
+
+def _parse(value: Column, schema: T.StructType) -> Column:
+    text = value.cast("string")
+    with_corrupt = T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())])
+    options = {**_READ_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+    return F.coalesce(F.from_json(text, with_corrupt, options), F.lit(None).cast(with_corrupt))
+
+
 def decode_json(value: Column, schema: T.StructType) -> Column:
     """Binary or text payload to a typed struct.
 
-    A payload that is not one valid JSON object gives a struct of NULLs; a field of
-    the wrong JSON type is NULL on its own; a missing field is NULL."""
-    text = value.cast("string")
-    parsed = F.from_json(text, schema, _READ_OPTIONS)
-    nulls = F.lit(None).cast(schema)
-    return F.when(is_json_object(text), parsed).otherwise(nulls)
+    A payload that is not one valid JSON object (malformed, cut off, an array or a
+    scalar) gives a struct of NULLs; a field of the wrong JSON type is NULL on its
+    own; a missing field is NULL.  Declaring a corrupt-record field makes the
+    parser drop partial results of a document it could not finish, while values of
+    a complete document that merely mistype one field are kept."""
+    parsed = _parse(value, schema)
+    return F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields])
+
+
+def decoded_fields(df, value: Column, schema: T.StructType, keep=()):
+    """``keep`` columns plus the decoded fields (as ``decode_json``) as top-level
+    columns, the payload parsed once per row.
+
+    The parsed struct passes through a generator (``inline``) so that filters on
+    the fields stay above it: pushed below a plain projection, a filter would
+    parse the payload again."""
+    return df.select(*keep, F.inline(F.array(_parse(value, schema)))).drop(_CORRUPT)
 
 
 def encode_json(cols) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from atmos.functions.columns import parse_date, to_number
-from atmos.functions.json import decode_json, encode_json
+from atmos.functions.json import decoded_fields, encode_json
 from atmos.schemas import (
     FEED_SCHEMA,
     LOCATION_COLUMNS,
@@ -61,9 +61,9 @@ def flatten_feed(messages: DataFrame, keep=("offset", "partition")) -> DataFrame
     filtered and the response status is not checked, so an error response or a
     malformed payload becomes an all-NULL reading.  ``keep`` lists message columns
     carried along (the topic position by default)."""
-    r = decode_json(F.col("value"), FEED_SCHEMA).alias("r")
-    d = "r.data"
-    return messages.select(*keep, r).select(
+    decoded = decoded_fields(messages, F.col("value"), FEED_SCHEMA, keep)
+    d = "data"
+    return decoded.select(
         *keep,
         F.col(f"{d}.city").alias("city"),
         F.col(f"{d}.state").alias("state"),
@@ -82,7 +82,7 @@ def feed_status(messages: DataFrame) -> DataFrame:
     """The top-level ``status`` text of each raw message (NULL when the payload is
     not a JSON object or has no status)."""
     status_only = T.StructType([FEED_SCHEMA["status"]])
-    return messages.select(decode_json(F.col("value"), status_only)["status"].alias("status"))
+    return decoded_fields(messages, F.col("value"), status_only)
 
 
 def encode_readings(readings: DataFrame, keep=("offset", "partition")) -> DataFrame:
@@ -100,5 +100,4 @@ def decode_readings(messages: DataFrame, keep=("offset", "partition")) -> DataFr
 
     A missing field is NULL; ``{}`` or an undecodable payload gives an all-NULL row,
     which is kept."""
-    r = decode_json(F.col("value"), READING_SCHEMA).alias("r")
-    return messages.select(*keep, r).select(*keep, *[F.col(f"r.{c}").alias(c) for c in READING_COLUMNS])
+    return decoded_fields(messages, F.col("value"), READING_SCHEMA, keep)
