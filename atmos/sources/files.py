@@ -21,8 +21,19 @@ def read_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     return normalize_header(reader.csv(path))
 
 
+# CSV writer options that keep text exactly: Spark trims leading and trailing
+# white space on write unless told not to.
+CSV_WRITE_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    """Write CSV with a header, text (white space included) kept exactly."""
+    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -20,7 +20,7 @@ from atmos.session import new_run_folder
 from atmos.sources.files import read_table, read_table_stream
 from atmos.sources.topics import read_topic_files
 from atmos.streaming import alerts
-from atmos.streaming.runner import drain, start
+from atmos.streaming.runner import drain, fan_out
 from atmos.streaming.windows import mark_late, replay_per_message, windowed_mean
 
 READING_MESSAGES = "reading_messages"
@@ -84,23 +84,28 @@ def strong_wind_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_fan_out(spark: SparkSession, folder: str) -> DataFrame:
     """The four alerts fed from one clean topic, one query (checkpoint and sink)
-    per rule, tagged with the rule's name."""
+    per rule, each alert row tagged with its rule's name."""
     run = new_run_folder(spark, "alert_fan_out")
     source = readings_stream(spark, folder, keep=("offset", "partition"))
-    queries = []
-    for rule in alerts.RULES:
-        tagged = alerts.alert(source, rule).select(
+
+    def consumer(rule):
+        return lambda readings: alerts.alert(readings, rule).select(
             "offset", "partition", F.lit(rule).alias("alert"), *READING_SCHEMA.fieldNames()
         )
-        queries.append(
-            start(tagged, f"{run}/{rule}/checkpoint", "parquet", f"{run}/{rule}/out", trigger={"availableNow": True})
-        )
-    for q in queries:
+
+    queries = fan_out(
+        source,
+        {rule: consumer(rule) for rule in alerts.RULES},
+        f"{run}/checkpoints",
+        sink_root=f"{run}/alerts",
+        trigger={"availableNow": True},
+    )
+    for q in queries.values():
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
-    schema = tagged.schema
-    return spark.read.schema(schema).parquet(*[f"{run}/{rule}/out" for rule in alerts.RULES])
+    schema = consumer("aqi_spike")(source).schema
+    return spark.read.schema(schema).parquet(*[f"{run}/alerts/{rule}" for rule in alerts.RULES])
 
 
 def _windowed(spark: SparkSession, folder: str, size: str, name: str) -> DataFrame:

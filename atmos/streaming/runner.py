@@ -57,7 +57,14 @@ def rows_dropped_by_watermark(query: StreamingQuery) -> int:
     return total
 
 
-def fan_out(source: DataFrame, consumers: dict, checkpoint_root: str, fmt: str = "parquet", sink_root: str | None = None, trigger=None) -> dict:
+def fan_out(
+    source: DataFrame,
+    consumers: dict,
+    checkpoint_root: str,
+    fmt: str = "parquet",
+    sink_root: str | None = None,
+    trigger: dict | None = None,
+) -> dict:
     """Feed one stream to several consumers: ``{name: transform}``.  Each consumer is
     its own query with its own checkpoint and sink, so one can be restarted (or
     fail) without touching the others."""
@@ -69,6 +76,5 @@ def fan_out(source: DataFrame, consumers: dict, checkpoint_root: str, fmt: str =
             fmt,
             f"{sink_root}/{name}" if sink_root else None,
             trigger=trigger,
-            query_name=None,
         )
     return queries

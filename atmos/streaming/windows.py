@@ -64,15 +64,17 @@ def closed_windows(
     ending at or before (latest time) - ``delay``."""
     by = list(by)
     rows = readings.filter(F.col(time).isNotNull())
-    latest = rows.agg(F.max(time).alias("_latest"))
     per_window = rows.groupBy(F.window(time, size), *by).agg(F.avg(value).alias(name))
-    return (
-        per_window.crossJoin(F.broadcast(latest))
-        .filter(F.col("window.end") <= F.col("_latest") - F.expr(f"INTERVAL {delay}"))
-        .select(*_window_columns(by), name)
+    return per_window.filter(F.col("window.end") <= _closing_time(rows, time, delay)).select(
+        *_window_columns(by), name
     )
 
 
+def _closing_time(rows: DataFrame, time: str, delay: str) -> Column:
+    """(latest ``time``) - ``delay`` as a scalar subquery, evaluated once."""
+    return rows.agg(F.max(time)).scalar() - F.expr(f"INTERVAL {delay}")
+
+
 def watermark_per_message(
     messages: DataFrame,
     log_order=("log_time", "partition", "offset"),
@@ -156,11 +158,7 @@ def replay_per_message(
     ending at or before (latest time) - ``delay`` are emitted."""
     by = list(by)
     marked = mark_late(readings, size, delay, log_order, time, lag)
-    latest = readings.filter(F.col(time).isNotNull()).agg(F.max(time).alias("_latest"))
     kept = marked.filter(F.col(time).isNotNull() & ~F.col("late"))
     per_window = kept.groupBy(F.window(time, size), *by).agg(F.avg(value).alias(name))
-    return (
-        per_window.crossJoin(F.broadcast(latest))
-        .filter(F.col("window.end") <= F.col("_latest") - F.expr(f"INTERVAL {delay}"))
-        .select(*_window_columns(by), name)
-    )
+    closing = _closing_time(readings.filter(F.col(time).isNotNull()), time, delay)
+    return per_window.filter(F.col("window.end") <= closing).select(*_window_columns(by), name)

@@ -155,7 +155,7 @@ def test_land_exports_once_per_file(spark, scratch_dir):
         with open(path, "w") as fh:
             fh.write("\n".join([header] + lines) + "\n")
 
-    row = "04,031,{n},Addr,S,C,X,2000-01-01" + ",u,1,2,3,4" * 4
+    row = "04,031,{n}, Addr ,S,C,X ,2000-01-01" + ",u,1,2,3,4" * 4
     for i in range(5):
         drop(f"2000/f{i}.csv", [row.format(n=f"{i:04d}")])
     drop(".hidden.csv", [row.format(n="9999")])
@@ -167,5 +167,6 @@ def test_land_exports_once_per_file(spark, scratch_dir):
     assert [p.numInputRows for p in q.recentProgress if p.numInputRows] == [2, 2, 1]
     drop("2001/late.csv", [row.format(n="0100")])
     land_exports(spark, landing, raw, ck, files_per_trigger=2, trigger={"availableNow": True}).awaitTermination()
-    landed = sorted(r.site_num for r in read_csv(spark, raw).collect())
-    assert landed == ["0000", "0001", "0002", "0003", "0004", "0100"]
+    landed = read_csv(spark, raw).collect()
+    assert sorted(r.site_num for r in landed) == ["0000", "0001", "0002", "0003", "0004", "0100"]
+    assert {(r.address, r.city) for r in landed} == {(" Addr ", "X ")}
