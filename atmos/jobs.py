@@ -253,3 +253,8 @@ def rows_with_any_aqi(spark: SparkSession, folder: str) -> DataFrame:
 def arbitrary_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Any 100 daily rows, for a quick look at the table."""
     return _daily(spark, folder).limit(100)
+
+
+def aqi_category_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Site-days per state, year and AQI category of the day's overall AQI."""
+    return reports.aqi_category_days(_daily(spark, folder))

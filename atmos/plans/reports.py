@@ -322,3 +322,42 @@ def rows_with_any_aqi(daily: DataFrame) -> DataFrame:
 def preview(report: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` rows of an ordered report (what ``show`` prints)."""
     return report.limit(n)
+
+
+# AQI category bands of the US air quality index: (upper bound, name), in order.
+AQI_CATEGORIES = (
+    (50, "Good"),
+    (100, "Moderate"),
+    (150, "Unhealthy for Sensitive Groups"),
+    (200, "Unhealthy"),
+    (300, "Very Unhealthy"),
+)
+AQI_TOP_CATEGORY = "Hazardous"
+
+
+def aqi_category(overall) -> Column:
+    """Category name of an overall AQI value; NULL for NULL or NaN."""
+    c = F.col(overall) if isinstance(overall, str) else overall
+    expr = None
+    for upper, name in AQI_CATEGORIES:
+        expr = (F.when(c <= upper, F.lit(name)) if expr is None else expr.when(c <= upper, F.lit(name)))
+    return F.when(c.isNull() | F.isnan(c), F.lit(None).cast("string")).otherwise(
+        expr.otherwise(F.lit(AQI_TOP_CATEGORY))
+    )
+
+
+def aqi_category_days(daily: DataFrame, site_key=FULL_SITE) -> DataFrame:
+    """Site-days per state, year and AQI category.
+
+    A site-day's overall AQI is the largest of its four pollutant AQIs (NULLs
+    ignored); each site-day counts once, keeping the copy that is smallest by the
+    four AQIs.  A site-day without any AQI has a NULL category."""
+    site_key = list(site_key)
+    rows = daily.select(*_unique(site_key + ["state", "date"] + list(AQI_COLUMNS)))
+    kept = dedupe(rows, site_key + ["date"], list(AQI_COLUMNS))
+    overall = F.greatest(*[F.col(a) for a in AQI_COLUMNS])
+    return (
+        kept.groupBy("state", F.year("date").alias("year"), aqi_category(overall).alias("category"))
+        .agg(F.count(F.lit(1)).alias("site_days"))
+        .orderBy(*_nulls_first(["state", "year", "category"]))
+    )

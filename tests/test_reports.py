@@ -158,3 +158,13 @@ def test_nan_ranks_first_and_null_last(spark):
     got = {r.year: r.rank_NO2 for r in reports.seasonal_ranking(daily_rows(spark, rows)).collect()}
     assert got == {2000: 1, 2001: 2, 2002: 3}
     assert math.isnan(reports.seasonal_ranking(daily_rows(spark, rows[:1])).first().avg_NO2_AQI)
+
+
+def test_aqi_category_bands(spark):
+    values = [None, float("nan"), 0.0, 50.0, 51.0, 100.0, 101.0, 150.0, 151.0, 200.0, 201.0, 300.0, 301.0]
+    rows = [{"state": "S", "county": "C", "site_num": str(i), "date": d("2000-01-01"), "NO2_AQI": v}
+            for i, v in enumerate(values)]
+    rows.append({"state": "S", "county": "C", "site_num": "0", "date": d("2000-01-01"), "NO2_AQI": 999.0})
+    got = {r.category: r.site_days for r in reports.aqi_category_days(daily_rows(spark, rows)).collect()}
+    assert got == {None: 2, "Good": 2, "Moderate": 2, "Unhealthy for Sensitive Groups": 2,
+                   "Unhealthy": 2, "Very Unhealthy": 2, "Hazardous": 1}
