@@ -3,7 +3,7 @@
     python -m atmos list
     python -m atmos run state_average_aqi --tables /data/tables --out /data/reports/state_average_aqi
     python -m atmos run sites_per_state --tables ... --format mongodb \\
-        --option connection.uri=mongodb://host --option database=air --option collection=b1
+        --option connection.uri=mongodb://host --option database=air --option collection=sites_per_state
 
 Batch reports replace their output (a report collection or a Parquet folder);
 stream jobs keep their checkpoints under ``spark.checkpoint.dir``."""

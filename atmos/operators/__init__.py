@@ -17,6 +17,7 @@ from atmos.operators.windows import (
     rank_within,
     rolling_stddev,
     sequence_number,
+    top_k,
     top_per_group,
 )
 
@@ -39,5 +40,6 @@ __all__ = [
     "rolling_stddev",
     "sequence_number",
     "threshold",
+    "top_k",
     "top_per_group",
 ]

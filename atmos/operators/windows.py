@@ -105,6 +105,13 @@ def rolling_stddev(
     return out.filter(F.col("_home")).drop("_home")
 
 
+def top_k(df: DataFrame, col: str, k: int, tiebreak=()) -> DataFrame:
+    """The ``k`` rows with the largest ``col`` (NaN first, NULL last), ties broken by
+    ``tiebreak`` ascending.  Spark plans a per-partition top-k followed by a merge
+    (``TakeOrderedAndProject``), so no full sort is shuffled."""
+    return df.orderBy(F.desc_nulls_last(col), *[F.asc_nulls_first(t) for t in tiebreak]).limit(k)
+
+
 def top_per_group(df: DataFrame, by, order, n: int = 1) -> DataFrame:
     """The first ``n`` rows of each group by ``order`` (Spark plans a
     ``WindowGroupLimit`` that trims each partition before the shuffle)."""

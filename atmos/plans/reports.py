@@ -1,7 +1,7 @@
 """The batch reports over the clean ``daily`` table.
 
 Every report takes the daily DataFrame and returns the report's rows.  Parameters
-carry the constants of the original reports as defaults; the site and grouping keys
+default to the constants the reports have always used; the site and grouping keys
 are parameters too, because a site number is unique only within its county and a
 city or county name only within its state.  Defaults reproduce the historical
 reports; pass the wider keys for the sound answer.
@@ -19,7 +19,7 @@ from atmos.operators.aggregates import count_unique, dedupe, kept_value, most_fr
 from atmos.operators.filters import any_present
 from atmos.operators.joins import outer_merge
 from atmos.operators.regression import grouped_slope
-from atmos.operators.windows import rank_overall, rank_within, rolling_stddev
+from atmos.operators.windows import rank_overall, rank_within, rolling_stddev, top_k
 from atmos.schemas import AQI_COLUMNS, NOT_IN_A_CITY, POLLUTANTS, aqi
 
 # A site as the historical reports identify it, and as it is actually identified.
@@ -102,7 +102,7 @@ def top_cities(
     kept = dedupe(rows, site_key + ["date"], order)
     per_site = kept.groupBy(*_unique(site_key + city_key)).agg(F.avg(a).alias(a))
     per_city = per_site.groupBy(*city_key).agg(F.avg(a).alias(a))
-    return per_city.orderBy(F.desc_nulls_last(a), *_nulls_first(city_key)).limit(k)
+    return top_k(per_city, a, k, city_key)
 
 
 def top_cities_by_pollutant(daily: DataFrame, k: int = 5, site_key=SITE_NUMBER) -> DataFrame:
@@ -134,7 +134,7 @@ def top_cities_state_qualified(daily: DataFrame, pollutant: str = "O3", k: int =
     kept = dedupe(rows, [*FULL_SITE, "date"], [a, "city"])
     per_site = kept.groupBy(*FULL_SITE, "city").agg(F.avg(a).alias(a))
     per_city = per_site.groupBy("state", "city").agg(F.avg(a).alias(a))
-    return per_city.orderBy(F.desc_nulls_last(a), *_nulls_first(["state", "city"])).limit(k)
+    return top_k(per_city, a, k, ["state", "city"])
 
 
 def state_average_aqi(daily: DataFrame, site_key=SITE_NUMBER) -> DataFrame:
@@ -208,7 +208,7 @@ def common_peak_hour(daily: DataFrame, by=("county",)) -> DataFrame:
 
 
 def peak_hours_outer_merge(daily: DataFrame, by=("county",)) -> DataFrame:
-    """The peak-hour report in its original shape: four per-pollutant tables merged
+    """The peak-hour report as merged tables: four per-pollutant tables merged
     with full outer joins on the group key (a NULL key never matches, so it yields
     one partial row per pollutant)."""
     by = list(by)

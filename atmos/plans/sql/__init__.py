@@ -1,4 +1,4 @@
-"""Reference SQL for the batch jobs, one file per job, written for DuckDB over the
+"""Expected-result SQL for the batch jobs, one file per job, written for DuckDB over the
 job's input tables registered as views under their table names.
 
 Each file states independently what its job returns; the test suite runs both and
@@ -9,13 +9,13 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The SQL text of ``<name>.sql``."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
 def available() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+    """Names of the jobs that have expected-result SQL."""
     return sorted(
         p.name[: -len(".sql")]
         for p in resources.files(__name__).iterdir()

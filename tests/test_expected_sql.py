@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same multiset of rows (and, where the
+"""Every job with expected-result SQL returns the same multiset of rows (and, where the
 SQL orders its output, the same order) as DuckDB running that SQL over the same
 tables."""
 
@@ -21,10 +21,10 @@ def _ordered(sql: str) -> bool:
 
 
 @pytest.mark.parametrize("name,module,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, medium_tables, name, module, sql):
+def test_job_matches_expected_sql(spark, medium_tables, name, module, sql):
     result = getattr(module, name)(spark, medium_tables)
     got = result.collect()
-    text = sql.reference_sql(name)
+    text = sql.expected_sql(name)
     cols, expected = duck(medium_tables, text)
     assert result.columns == cols
     only_spark, only_duck = multiset_diff(got, expected)
