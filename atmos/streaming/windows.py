@@ -92,7 +92,8 @@ def watermark_per_message(
     log order (``sequence_number`` over ``bucket``-wide slices of the first log
     column), each message's time is moved ``lag`` positions forward, and the
     running maximum is taken within blocks of ``block_rows`` positions plus the
-    maximum of all earlier blocks (one small row per block)."""
+    maximum of all earlier blocks (one small row per block).  The messages travel
+    with their block, so no join back by position is needed."""
     order = list(log_order)
     numbered = sequence_number(
         messages.withColumn("_slice", F.date_trunc(bucket, F.col(order[0]))),
@@ -100,23 +101,26 @@ def watermark_per_message(
         ["_slice", *order],
         "_pos",
     ).drop("_slice")
-    # A message's time starts to count from position (its position + lag).
-    contrib = numbered.select(
+    # A message's time starts to count from position (its position + lag): one
+    # narrow "contribution" row per timed message beside the message itself.
+    contrib = numbered.filter(F.col(time).isNotNull()).select(
         (F.col("_pos") + F.lit(lag)).alias("_at"), F.col(time).alias("_t"), F.lit(0).alias("_kind")
-    ).filter(F.col("_t").isNotNull())
-    asks = numbered.select(F.col("_pos").alias("_at"), F.lit(None).cast("timestamp").alias("_t"), F.lit(1).alias("_kind"))
-    both = contrib.unionByName(asks).withColumn("_block", F.floor(F.col("_at") / F.lit(block_rows)))
+    )
+    asks = numbered.select(
+        "*", F.col("_pos").alias("_at"), F.lit(None).cast("timestamp").alias("_t"), F.lit(1).alias("_kind")
+    )
+    both = asks.unionByName(contrib, allowMissingColumns=True).withColumn(
+        "_block", F.floor(F.col("_at") / F.lit(block_rows))
+    )
     running = Window.partitionBy("_block").orderBy("_at", "_kind").rowsBetween(
         Window.unboundedPreceding, 0
     )
     within = both.withColumn("_run", F.max("_t").over(running)).filter(F.col("_kind") == 1)
-    per_block = both.groupBy("_block").agg(F.max("_t").alias("_bmax"))
-    prefix = _prefix_max(per_block)
-    marks = within.join(prefix, "_block", "left").select(
-        F.col("_at").alias("_pos"),
-        (F.greatest(F.col("_run"), F.col("_before")) - F.expr(f"INTERVAL {delay}")).alias("watermark"),
+    prefix = _prefix_max(both.groupBy("_block").agg(F.max("_t").alias("_bmax")))
+    marked = within.join(prefix, "_block", "left").withColumn(
+        "watermark", F.greatest(F.col("_run"), F.col("_before")) - F.expr(f"INTERVAL {delay}")
     )
-    return numbered.join(marks, "_pos").drop("_pos")
+    return marked.drop("_pos", "_at", "_t", "_kind", "_block", "_run", "_before")
 
 
 def _prefix_max(per_block: DataFrame) -> DataFrame:
