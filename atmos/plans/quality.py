@@ -117,7 +117,8 @@ def landing_file_audit(listing: DataFrame) -> DataFrame:
     (non-empty lines after the header; quoted line breaks do not end a line), and
     how many files carry byte-identical content."""
     text = F.decode(F.col("content"), "UTF-8")
-    records = F.size(F.regexp_extract_all(text, F.lit(CSV_RECORD_PATTERN), 0))
+    # Counted without materialising the records, so memory stays flat per file.
+    records = F.regexp_count(text, F.lit(CSV_RECORD_PATTERN))
     header_is_empty = text.rlike("^\r?\n") | (F.length(text) == 0)
     data_lines = records - F.when(header_is_empty, 0).otherwise(1)
     eligible = is_eligible_export("path")

@@ -101,3 +101,17 @@ def test_read_export_folder_agrees(spark, scratch_dir):
     got = read_export_folder(spark, folder).drop("source_path").collect()
     assert len(got) == 3
     assert got[0].address == '1 Main St, Suite "B"' and got[1].address == "two\nlines"
+
+
+def test_audit_matches_csv_module_on_tables(spark, medium_tables):
+    listing = read_table(spark, medium_tables, LANDING_FILES)
+    got = {r.path: (r.eligible, r.data_lines, r.same_content_paths) for r in landing_file_audit(listing).collect()}
+    rows = listing.collect()
+    for r in rows:
+        copies = sum(bytes(o.content) == bytes(r.content) for o in rows)
+        if _eligible(r.path):
+            records = list(csv.reader(io.StringIO(bytes(r.content).decode("utf-8"), newline="")))
+            expected = (True, sum(1 for rec in records[1:] if rec), copies)
+        else:
+            expected = (False, None, copies)
+        assert got[r.path] == expected
