@@ -51,6 +51,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` (any Hadoop URI) is a directory."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.isDirectory(hpath))
+
+
 def read_table_stream(
     spark: SparkSession,
     folder: str,
@@ -60,9 +68,13 @@ def read_table_stream(
 ) -> DataFrame:
     """Read a table stored as ``<folder>/<name>.parquet`` as a file stream.
 
-    A file stream needs a directory, so the folder is watched with a glob that
-    admits the table's own file (or the files of a table stored as a folder)."""
+    A table stored as a folder of files is watched directly; a table stored as a
+    single file is watched through its folder with a glob admitting only that file
+    (a file stream needs a directory)."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if is_directory(spark, path):
+        return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
