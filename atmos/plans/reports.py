@@ -210,15 +210,17 @@ def common_peak_hour(daily: DataFrame, by=("county",)) -> DataFrame:
 def peak_hours_outer_merge(daily: DataFrame, by=("county",)) -> DataFrame:
     """The peak-hour report as merged tables: four per-pollutant tables merged
     with full outer joins on the group key (a NULL key never matches, so it yields
-    one partial row per pollutant)."""
+    one partial row per pollutant).
+
+    Each table reads only its own hour column; the joins meet one row per group."""
     by = list(by)
-    modes = _peak_hours_long(daily, by)
-    frames = [
-        modes.filter(F.col("pollutant") == p).select(
-            *by, F.col("hour").alias(f"{p}_hour_max"), F.col("n").alias(f"max_hour_count_{p.lower()}")
+    frames = []
+    for p in POLLUTANTS:
+        hours = daily.select(*by, F.col(f"{p}_hour_max").alias("hour"))
+        mode = most_frequent(hours, by, "hour", "n")
+        frames.append(
+            mode.select(*by, F.col("hour").alias(f"{p}_hour_max"), F.col("n").alias(f"max_hour_count_{p.lower()}"))
         )
-        for p in POLLUTANTS
-    ]
     return outer_merge(frames, by)
 
 

@@ -86,14 +86,15 @@ def watermark_per_message(
 ) -> DataFrame:
     """Add ``watermark``: the watermark a one-message-per-trigger stream applies to
     each message, (max ``time`` over messages 1 .. i-``lag``) - ``delay``, NULL
-    while no earlier time exists.
+    while no earlier time exists; and ``latest_time``, the largest ``time`` of all
+    messages.
 
     Computed without sending the topic through one task: messages are numbered in
     log order (``sequence_number`` over ``bucket``-wide slices of the first log
-    column), each message's time is moved ``lag`` positions forward, and the
-    running maximum is taken within blocks of ``block_rows`` positions plus the
-    maximum of all earlier blocks (one small row per block).  The messages travel
-    with their block, so no join back by position is needed."""
+    column); each message also emits a narrow copy of its time placed ``lag``
+    positions later; the running maximum is taken within blocks of ``block_rows``
+    positions plus the maximum of all earlier blocks (one small row per block).
+    Messages travel with their block, so nothing is joined back by position."""
     order = list(log_order)
     numbered = sequence_number(
         messages.withColumn("_slice", F.date_trunc(bucket, F.col(order[0]))),
@@ -101,16 +102,23 @@ def watermark_per_message(
         ["_slice", *order],
         "_pos",
     ).drop("_slice")
-    # A message's time starts to count from position (its position + lag): one
-    # narrow "contribution" row per timed message beside the message itself.
-    contrib = numbered.filter(F.col(time).isNotNull()).select(
-        (F.col("_pos") + F.lit(lag)).alias("_at"), F.col(time).alias("_t"), F.lit(0).alias("_kind")
+    payload = [c for c in numbered.columns if c != "_pos"]
+    # Role 1: the message itself, asking for its watermark at its own position.
+    # Role 0: its time, which counts from position (its position + lag) on.
+    roles = F.array(
+        F.struct(F.col("_pos").alias("_at"), F.lit(1).alias("_kind"), F.lit(None).cast("timestamp").alias("_t")),
+        F.struct((F.col("_pos") + F.lit(lag)).alias("_at"), F.lit(0).alias("_kind"), F.col(time).alias("_t")),
     )
-    asks = numbered.select(
-        "*", F.col("_pos").alias("_at"), F.lit(None).cast("timestamp").alias("_t"), F.lit(1).alias("_kind")
-    )
-    both = asks.unionByName(contrib, allowMissingColumns=True).withColumn(
-        "_block", F.floor(F.col("_at") / F.lit(block_rows))
+    both = (
+        numbered.select(*payload, F.explode(roles).alias("_r"))
+        .select(
+            *[F.when(F.col("_r._kind") == 1, F.col(c)).alias(c) for c in payload],
+            "_r._at",
+            "_r._kind",
+            "_r._t",
+        )
+        .filter((F.col("_kind") == 1) | F.col("_t").isNotNull())
+        .withColumn("_block", F.floor(F.col("_at") / F.lit(block_rows)))
     )
     running = Window.partitionBy("_block").orderBy("_at", "_kind").rowsBetween(
         Window.unboundedPreceding, 0
@@ -120,13 +128,17 @@ def watermark_per_message(
     marked = within.join(prefix, "_block", "left").withColumn(
         "watermark", F.greatest(F.col("_run"), F.col("_before")) - F.expr(f"INTERVAL {delay}")
     )
-    return marked.drop("_pos", "_at", "_t", "_kind", "_block", "_run", "_before")
+    return marked.drop("_at", "_t", "_kind", "_block", "_run", "_before")
 
 
 def _prefix_max(per_block: DataFrame) -> DataFrame:
-    """For each block, the maximum over all earlier blocks (one row per block)."""
+    """For each block, the maximum over all earlier blocks and over all blocks (one
+    row per block; the window runs over this small table only)."""
     w = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    return per_block.select("_block", F.max("_bmax").over(w).alias("_before"))
+    everything = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return per_block.select(
+        "_block", F.max("_bmax").over(w).alias("_before"), F.max("_bmax").over(everything).alias("latest_time")
+    )
 
 
 def mark_late(
@@ -163,6 +175,8 @@ def replay_per_message(
     by = list(by)
     marked = mark_late(readings, size, delay, log_order, time, lag)
     kept = marked.filter(F.col(time).isNotNull() & ~F.col("late"))
-    per_window = kept.groupBy(F.window(time, size), *by).agg(F.avg(value).alias(name))
-    closing = _closing_time(readings.filter(F.col(time).isNotNull()), time, delay)
+    per_window = kept.groupBy(F.window(time, size), *by).agg(
+        F.avg(value).alias(name), F.max("latest_time").alias("_latest")
+    )
+    closing = F.col("_latest") - F.expr(f"INTERVAL {delay}")
     return per_window.filter(F.col("window.end") <= closing).select(*_window_columns(by), name)
