@@ -258,3 +258,8 @@ def arbitrary_rows(spark: SparkSession, folder: str) -> DataFrame:
 def aqi_category_days(spark: SparkSession, folder: str) -> DataFrame:
     """Site-days per state, year and AQI category of the day's overall AQI."""
     return reports.aqi_category_days(_daily(spark, folder))
+
+
+def reading_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """How far clean readings trail their arrival, per state, against a 10-minute allowance."""
+    return quality.reading_lateness(read_table(spark, folder, READING_MESSAGES))

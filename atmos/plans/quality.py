@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from atmos.functions.columns import is_date_text, is_eligible_export, is_number_text
 from atmos.operators.aggregates import dedupe
-from atmos.plans.cleaning import feed_status, flatten_feed
+from atmos.plans.cleaning import decode_readings, feed_status, flatten_feed
 from atmos.schemas import DAILY_COLUMNS, DAILY_MEASURE_COLUMNS, RAW_COLUMNS, RAW_MEASURE_COLUMNS
 from atmos.sources.landing import CSV_RECORD_PATTERN
 
@@ -133,3 +133,27 @@ def landing_file_audit(listing: DataFrame) -> DataFrame:
     )
     copies = audited.groupBy("_digest").agg(F.count(F.lit(1)).alias("same_content_paths"))
     return audited.join(copies, "_digest").drop("_digest")
+
+
+def reading_lateness(messages: DataFrame, allowance_seconds: int = 600) -> DataFrame:
+    """How far readings trail their arrival on the clean topic, per state: the
+    evidence for choosing the windowed average's lateness allowance.
+
+    Per state (NULL a state of its own), over messages whose reading has a time:
+    how many, the average and largest lag in seconds (log time minus reading
+    time), and how many trail by more than ``allowance_seconds``."""
+    readings = decode_readings(
+        messages.withColumnRenamed("timestamp", "log_time"), keep=("log_time",)
+    ).filter(F.col("timestamp").isNotNull())
+    lag = F.unix_micros("log_time") / F.lit(1_000_000.0) - F.unix_micros("timestamp") / F.lit(1_000_000.0)
+    return (
+        readings.select("state", lag.alias("lag"))
+        .groupBy("state")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.avg("lag").alias("avg_lag_seconds"),
+            F.max("lag").alias("max_lag_seconds"),
+            F.count(F.when(F.col("lag") > allowance_seconds, 1)).alias("later_than_allowance"),
+        )
+        .orderBy(F.asc_nulls_first("state"))
+    )

@@ -170,3 +170,15 @@ def test_land_exports_once_per_file(spark, scratch_dir):
     landed = read_csv(spark, raw).collect()
     assert sorted(r.site_num for r in landed) == ["0000", "0001", "0002", "0003", "0004", "0100"]
     assert {(r.address, r.city) for r in landed} == {(" Addr ", "X ")}
+
+
+def test_one_trigger_outcome_matches_closed_windows(spark, scratch_dir):
+    from atmos.streaming.windows import closed_windows
+
+    topic = os.path.join(scratch_dir, "topic")
+    _write_files(topic, [_random_messages(60, seed=17)])
+    drain(_window_stream(spark, topic), os.path.join(scratch_dir, "ck"), "parquet", os.path.join(scratch_dir, "out"))
+    streamed = spark.read.parquet(os.path.join(scratch_dir, "out")).collect()
+    batch = closed_windows(decode_readings(spark.read.parquet(topic), keep=())).collect()
+    only_stream, only_batch = multiset_diff(streamed, batch)
+    assert not only_stream and not only_batch and streamed
