@@ -1,5 +1,5 @@
 """Column-level helpers: every function here returns a Spark ``Column`` built from
-built-in expressions, so it stays inside whole-stage code generation."""
+built-in expressions, so it runs in the JVM with no Python in the plan."""
 
 from atmos.functions.columns import (
     combined,

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from atmos.functions.columns import parse_date, to_number
 from atmos.functions.json import decoded_fields, encode_json
 from atmos.schemas import (
+    FEED_READING_SCHEMA,
     FEED_SCHEMA,
     LOCATION_COLUMNS,
     MEASURES,
@@ -57,11 +58,12 @@ def missing_measures(raw: DataFrame) -> DataFrame:
 def flatten_feed(messages: DataFrame, keep=("offset", "partition")) -> DataFrame:
     """One flat reading per raw feed message.
 
-    The payload is decoded once against the declared poll schema; nothing is
+    The payload is decoded once against the poll schema, pruned to the ten leaves
+    a reading uses; nothing is
     filtered and the response status is not checked, so an error response or a
     malformed payload becomes an all-NULL reading.  ``keep`` lists message columns
     carried along (the topic position by default)."""
-    decoded = decoded_fields(messages, F.col("value"), FEED_SCHEMA, keep)
+    decoded = decoded_fields(messages, F.col("value"), FEED_READING_SCHEMA, keep)
     d = "data"
     return decoded.select(
         *keep,

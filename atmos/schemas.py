@@ -182,3 +182,36 @@ FILE_LISTING_SCHEMA = T.StructType(
         T.StructField("content", T.BinaryType()),
     ]
 )
+
+
+def prune(schema: T.StructType, paths) -> T.StructType:
+    """The part of a nested struct schema that holds the given dotted paths, in
+    schema order.  Decoding against the pruned schema lets the JSON parser skip
+    everything else without converting it."""
+    wanted = [p.split(".") for p in paths]
+    fields = []
+    for f in schema.fields:
+        subpaths = [p[1:] for p in wanted if p[0] == f.name]
+        if not subpaths:
+            continue
+        if any(len(p) == 0 for p in subpaths) or not isinstance(f.dataType, T.StructType):
+            fields.append(f)
+        else:
+            fields.append(T.StructField(f.name, prune(f.dataType, [".".join(p) for p in subpaths]), f.nullable))
+    return T.StructType(fields)
+
+
+# The leaves of a poll response that become a flat reading.
+FEED_READING_PATHS = (
+    "data.city",
+    "data.state",
+    "data.current.pollution.ts",
+    "data.current.pollution.aqius",
+    "data.current.pollution.mainus",
+    "data.current.weather.tp",
+    "data.current.weather.pr",
+    "data.current.weather.hu",
+    "data.current.weather.ws",
+    "data.current.weather.wd",
+)
+FEED_READING_SCHEMA = prune(FEED_SCHEMA, FEED_READING_PATHS)
