@@ -27,14 +27,14 @@ READING_MESSAGES = "reading_messages"
 FEED_MESSAGES = "feed_messages"
 
 
-def clean_topic(spark: SparkSession, folder: str) -> DataFrame:
+def _clean_topic(spark: SparkSession, folder: str) -> DataFrame:
     """The clean topic as a stream of messages."""
     return read_table_stream(spark, folder, READING_MESSAGES, MESSAGE_SCHEMA)
 
 
 def readings_stream(spark: SparkSession, folder: str, keep=()) -> DataFrame:
     """Decoded readings of the clean topic, as a stream."""
-    return decode_readings(clean_topic(spark, folder), keep=keep)
+    return decode_readings(_clean_topic(spark, folder), keep=keep)
 
 
 def publish_readings(readings: DataFrame) -> DataFrame:
