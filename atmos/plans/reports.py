@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from atmos.functions.columns import combined, in_annual_range, season, valid_mean
 from atmos.operators.aggregates import count_unique, dedupe, kept_value, most_frequent
-from atmos.operators.filters import any_present
+from atmos.operators.filters import any_present, exclude
 from atmos.operators.joins import outer_merge
 from atmos.operators.regression import grouped_slope
 from atmos.operators.windows import rank_overall, rank_within, rolling_stddev, top_k
@@ -51,8 +51,9 @@ def by_pollutant(df: DataFrame, ids, suffix: str, name: str) -> DataFrame:
     return df.select(*ids, F.inline(pairs))
 
 
-def _not_sentinel_city(col: str = "city") -> Column:
-    return F.col(col).isNotNull() & (F.col(col) != F.lit(NOT_IN_A_CITY))
+def _in_a_city(df: DataFrame) -> DataFrame:
+    """Rows of sites inside a city (NULL and the export's no-city value dropped)."""
+    return exclude(df, "city", NOT_IN_A_CITY)
 
 
 def sites_per_state(daily: DataFrame, site_key=SITE_NUMBER) -> DataFrame:
@@ -97,7 +98,7 @@ def top_cities(
     weight.  Ordered highest first (NaN first, NULL last), ties by city."""
     a = aqi(pollutant)
     site_key, city_key = list(site_key), list(city_key)
-    rows = daily.filter(_not_sentinel_city()).select(*_unique(site_key + city_key + ["date", a]))
+    rows = _in_a_city(daily).select(*_unique(site_key + city_key + ["date", a]))
     order = [c for c in city_key if c not in site_key] + [a]
     kept = dedupe(rows, site_key + ["date"], order)
     per_site = kept.groupBy(*_unique(site_key + city_key)).agg(F.avg(a).alias(a))
@@ -109,7 +110,7 @@ def top_cities_by_pollutant(daily: DataFrame, k: int = 5, site_key=SITE_NUMBER)
     """``top_cities`` for all four pollutants from one scan: (pollutant, rank, city,
     avg_aqi), rank 1..k within each pollutant."""
     site_key = list(site_key)
-    rows = daily.filter(_not_sentinel_city()).select(*site_key, "date", "city", *AQI_COLUMNS)
+    rows = _in_a_city(daily).select(*site_key, "date", "city", *AQI_COLUMNS)
     long = by_pollutant(rows, [*site_key, "date", "city"], "AQI", "aqi")
     kept = (
         long.groupBy("pollutant", *site_key, "date")
@@ -130,7 +131,7 @@ def top_cities_by_pollutant(daily: DataFrame, k: int = 5, site_key=SITE_NUMBER)
 def top_cities_state_qualified(daily: DataFrame, pollutant: str = "O3", k: int = 5) -> DataFrame:
     """Top cities with cities qualified by state and sites by state, county and number."""
     a = aqi(pollutant)
-    rows = daily.filter(_not_sentinel_city()).select(*FULL_SITE, "date", "city", a)
+    rows = _in_a_city(daily).select(*FULL_SITE, "date", "city", a)
     kept = dedupe(rows, [*FULL_SITE, "date"], [a, "city"])
     per_site = kept.groupBy(*FULL_SITE, "city").agg(F.avg(a).alias(a))
     per_city = per_site.groupBy("state", "city").agg(F.avg(a).alias(a))
@@ -168,7 +169,7 @@ def winter_combined_aqi(
     )
     kept = dedupe(rows, site_key + ["date"], list(AQI_COLUMNS))
     return (
-        kept.filter(_not_sentinel_city())
+        _in_a_city(kept)
         .groupBy(*by)
         .agg(F.avg(combined(AQI_COLUMNS)).alias(name))
         .orderBy(F.desc_nulls_last(name), *_nulls_first(by))
