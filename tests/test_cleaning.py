@@ -63,6 +63,8 @@ SAMPLE = {
 def test_flatten_feed(spark):
     typo = json.loads(json.dumps(SAMPLE))
     typo["data"]["current"]["pollution"]["aqius"] = "48"
+    # Made-up payloads: the sample, an error response, malformed and cut-off text,
+    # a number sent as text, a missing payload and trailing garbage.
     values = [
         json.dumps(SAMPLE),
         '{"status":"fail","data":{"message":"m"}}',
@@ -109,6 +111,7 @@ def test_encode_truncates_to_milliseconds(spark):
 def test_feed_status(spark):
     from atmos.plans.quality import feed_message_status
 
+    # Made-up payloads, one deliberately malformed.
     msgs = _messages(spark, ['{"status":"success"}', '{"status":"fail"}', "{bad", "{}", '{"status":"fail"}'])
     got = {r.status: r.messages for r in feed_message_status(msgs).collect()}
     assert got == {"success": 1, "fail": 2, None: 2}

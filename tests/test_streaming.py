@@ -24,6 +24,7 @@ MSG_SCHEMA = pa.schema([
 
 
 def _reading(minute, aqi, state="S1"):
+    # Made-up clean-topic payloads for the test.
     if minute is None:
         return "{}"
     ts = (T0 + dt.timedelta(minutes=minute)).strftime("%Y-%m-%dT%H:%M:%S.000Z")
@@ -130,6 +131,7 @@ def test_restart_resumes_window_state(spark, scratch_dir):
 
 def test_alert_stream_equals_batch(spark, scratch_dir):
     topic = os.path.join(scratch_dir, "topic")
+    # Made-up readings on both sides of, and exactly on, each threshold, plus a broken payload.
     values = [json.dumps({"aqi": a, "temperature": t, "humidity": h, "wind_speed": w})
               for a, t, h, w in [(10, 30, 30, 15.0), (11, 31, 29, 15.5), (None, None, None, None)]]
     _write_files(topic, [[v] for v in values] + [["{bad"]])
