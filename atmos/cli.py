@@ -1,61 +1,135 @@
-"""Command line: run one job over a folder of tables and write its result.
+"""Command line: the batch jobs over a folder of tables, and the operational jobs
+(cleaner, landing ingest, feed flattener, stream consumers) over real locations.
 
     python -m atmos list
     python -m atmos run state_average_aqi --tables /data/tables --out /data/reports/state_average_aqi
-    python -m atmos run sites_per_state --tables ... --format mongodb \\
+    python -m atmos run sites_per_state --tables /data/tables --format mongodb \\
         --option connection.uri=mongodb://host --option database=air --option collection=sites_per_state
+    python -m atmos clean --raw-csv /data/raw --out /data/tables/site_days.parquet
+    python -m atmos land --landing /data/landing --raw-zone /data/raw --checkpoint /shared/ckpt/land
+    python -m atmos flatten --servers broker:9092 --source feed.raw --target feed.clean --checkpoint /shared/ckpt/flat
+    python -m atmos consume aqi_spike_alerts --servers broker:9092 --topic feed.clean \\
+        --checkpoint /shared/ckpt/s1 --format mongodb --option connection.uri=... --option collection=alerts
 
-Batch reports replace their output (a report collection or a Parquet folder);
-stream jobs keep their checkpoints under ``spark.checkpoint.dir``."""
+Batch reports replace their output; stream jobs append and resume from their
+checkpoint (which must be on storage every node reaches)."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 
+
 from atmos import jobs
+from atmos.plans.cleaning import clean_daily, decode_readings, encode_readings, flatten_feed
 from atmos.session import build_session
 from atmos.sources.collections import write_collection
+from atmos.sources.files import read_csv, write_parquet
+from atmos.sources.topics import read_topic, write_topic
+from atmos.streaming import alerts
 from atmos.streaming import jobs as stream_jobs
+from atmos.streaming.ingest import land_exports
+from atmos.streaming.runner import start
+from atmos.streaming.windows import windowed_mean
+
+# Stream consumers of the clean topic: name -> transformation of decoded readings.
+CONSUMERS = {
+    "aqi_spike_alerts": alerts.aqi_spikes,
+    "high_temperature_alerts": alerts.high_temperature,
+    "low_humidity_alerts": alerts.low_humidity,
+    "strong_wind_alerts": alerts.strong_wind,
+    "windowed_state_aqi": windowed_mean,
+    "windowed_state_aqi_30s": lambda readings: windowed_mean(readings, size="30 seconds"),
+}
 
 
 def registry() -> dict:
+    """Batch jobs taking (spark, folder)."""
     found = {}
     for module in (jobs, stream_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
-                params = list(inspect.signature(fn).parameters)
-                if params == ["spark", "folder"]:
+                if list(inspect.signature(fn).parameters) == ["spark", "folder"]:
                     found[name] = fn
     return found
 
 
+def _options(pairs) -> dict:
+    return dict(p.split("=", 1) for p in pairs)
+
+
+def _sink_args(p: argparse.ArgumentParser) -> None:
+    p.add_argument("--out", help="output path for file formats")
+    p.add_argument("--format", default="parquet", help="parquet, csv, json, mongodb, ...")
+    p.add_argument("--option", action="append", default=[], help="key=value writer option")
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="atmos", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")
-    run = sub.add_parser("run", help="run one job")
+
+    run = sub.add_parser("run", help="run one batch job over a folder of tables")
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet files")
-    run.add_argument("--out", help="output path for file formats")
-    run.add_argument("--format", default="parquet", help="parquet, csv, json, mongodb, ...")
-    run.add_argument("--option", action="append", default=[], help="key=value writer option")
     run.add_argument("--show", type=int, default=0, help="print the first N rows instead of writing")
+    _sink_args(run)
+
+    clean = sub.add_parser("clean", help="raw-zone CSV export to the clean daily Parquet table")
+    clean.add_argument("--raw-csv", required=True)
+    clean.add_argument("--out", required=True)
+
+    land = sub.add_parser("land", help="land export files from a landing folder into the raw zone")
+    land.add_argument("--landing", required=True)
+    land.add_argument("--raw-zone", required=True)
+    land.add_argument("--checkpoint", required=True)
+    land.add_argument("--files-per-trigger", type=int, default=10)
+    land.add_argument("--once", action="store_true", help="process what is there now, then stop")
+
+    flat = sub.add_parser("flatten", help="raw feed topic to the clean reading topic")
+    flat.add_argument("--servers", required=True)
+    flat.add_argument("--source", required=True)
+    flat.add_argument("--target", required=True)
+    flat.add_argument("--checkpoint", required=True)
+
+    consume = sub.add_parser("consume", help="run one consumer of the clean topic")
+    consume.add_argument("job", choices=sorted(CONSUMERS))
+    consume.add_argument("--servers", required=True)
+    consume.add_argument("--topic", required=True)
+    consume.add_argument("--checkpoint", required=True)
+    _sink_args(consume)
+
     args = parser.parse_args(argv)
-    found = registry()
     if args.command == "list":
-        for name, fn in sorted(found.items()):
-            print(f"{name:34s} {(fn.__doc__ or '').strip().splitlines()[0] if fn.__doc__ else ''}")
+        for name, fn in sorted(registry().items()):
+            doc = (fn.__doc__ or "").strip().splitlines()
+            print(f"{name:34s} {doc[0] if doc else ''}")
         return
+
     spark = build_session()
-    result = found[args.job](spark, args.tables)
-    if args.show:
-        result.show(args.show, truncate=False)
-        return
-    options = dict(o.split("=", 1) for o in args.option)
-    if args.out:
-        options["path"] = args.out
-    write_collection(result, fmt=args.format, **options)
+    if args.command == "run":
+        result = registry()[args.job](spark, args.tables)
+        if args.show:
+            result.show(args.show, truncate=False)
+            return
+        options = _options(args.option)
+        if args.out:
+            options["path"] = args.out
+        write_collection(result, fmt=args.format, **options)
+    elif args.command == "clean":
+        write_parquet(clean_daily(read_csv(spark, args.raw_csv)), args.out)
+    elif args.command == "land":
+        trigger = {"availableNow": True} if args.once else None
+        land_exports(spark, args.landing, args.raw_zone, args.checkpoint, args.files_per_trigger, trigger).awaitTermination()
+    elif args.command == "flatten":
+        raw = read_topic(spark, args.servers, args.source)
+        clean_messages = encode_readings(flatten_feed(raw, keep=()), keep=())
+        write_topic(clean_messages, args.servers, args.target, args.checkpoint).awaitTermination()
+    elif args.command == "consume":
+        readings = decode_readings(read_topic(spark, args.servers, args.topic), keep=())
+        options = _options(args.option)
+        q = start(CONSUMERS[args.job](readings), args.checkpoint, args.format, args.out, **options)
+        q.awaitTermination()
 
 
 if __name__ == "__main__":
