@@ -55,3 +55,22 @@ def test_rolling_report_exchanges_rows_once(spark, small_tables):
     assert len(exchanges) == 3
     assert plan.count("Window [stddev_samp") == 1
     assert "row_number" not in plan
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_no_cross_products(spark, small_tables, name):
+    plan = _plan(getattr(jobs, name)(spark, small_tables))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_dedupe_combines_before_the_shuffle(spark, small_tables):
+    plan = _plan(jobs.state_average_aqi(spark, small_tables))
+    # The kept-row minimum is taken on the map side, then merged after the exchange.
+    assert "partial_min(struct" in plan
+    assert plan.index("partial_min(struct") > plan.index("Exchange hashpartitioning(site_num")
+
+
+def test_coverage_join_meets_aggregated_rows(spark, small_tables):
+    plan = _plan(jobs.feed_location_coverage(spark, small_tables))
+    join_at = plan.index("Join")
+    assert "partial_count(1)" in plan[join_at:]
