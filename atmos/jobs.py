@@ -263,3 +263,8 @@ def aqi_category_days(spark: SparkSession, folder: str) -> DataFrame:
 def reading_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """How far clean readings trail their arrival, per state, against a 10-minute allowance."""
     return quality.reading_lateness(read_table(spark, folder, READING_MESSAGES))
+
+
+def standard_exceedances(spark: SparkSession, folder: str) -> DataFrame:
+    """Site-days per state and year above each pollutant's 1-hour standard."""
+    return reports.standard_exceedances(_daily(spark, folder))

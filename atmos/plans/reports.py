@@ -364,3 +364,30 @@ def aqi_category_days(daily: DataFrame, site_key=FULL_SITE) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("site_days"))
         .orderBy(*_nulls_first(["state", "year", "category"]))
     )
+
+
+# US national 1-hour ambient air quality standards, in the units of the daily
+# maxima: NO2 100 ppb, O3 0.12 ppm (the 1-hour ozone standard), SO2 75 ppb, CO 35 ppm.
+ONE_HOUR_STANDARDS = {"NO2": 100.0, "O3": 0.12, "SO2": 75.0, "CO": 35.0}
+
+
+def standard_exceedances(daily: DataFrame, standards=None, site_key=FULL_SITE) -> DataFrame:
+    """Site-days per state and year, and how many of them exceeded each pollutant's
+    1-hour standard.  A site-day counts once; it exceeds when its largest reported
+    daily maximum (over repeated copies) is above the standard; NaN never exceeds."""
+    standards = {**ONE_HOUR_STANDARDS, **(standards or {})}
+    site_key = list(site_key)
+    if "state" not in site_key:
+        raise ValueError("the site key must include the state")
+    cols = [f"{p}_day_max" for p in POLLUTANTS]
+    per_day = daily.groupBy(*site_key, "date").agg(*[F.max(c).alias(c) for c in cols])
+
+    def above(p):
+        c = F.col(f"{p}_day_max")
+        return F.count(F.when((c > F.lit(standards[p])) & ~F.isnan(c), 1)).alias(f"{p}_days")
+
+    return (
+        per_day.groupBy("state", F.year("date").alias("year"))
+        .agg(F.count(F.lit(1)).alias("site_days"), *[above(p) for p in POLLUTANTS])
+        .orderBy(*_nulls_first(["state", "year"]))
+    )

@@ -168,3 +168,14 @@ def test_aqi_category_bands(spark):
     got = {r.category: r.site_days for r in reports.aqi_category_days(daily_rows(spark, rows)).collect()}
     assert got == {None: 2, "Good": 2, "Moderate": 2, "Unhealthy for Sensitive Groups": 2,
                    "Unhealthy": 2, "Very Unhealthy": 2, "Hazardous": 1}
+
+
+def test_standard_exceedances(spark):
+    rows = [
+        {"state": "S", "county": "C", "site_num": "1", "date": d("2000-01-01"), "NO2_day_max": 100.0},
+        {"state": "S", "county": "C", "site_num": "1", "date": d("2000-01-01"), "NO2_day_max": 100.5},
+        {"state": "S", "county": "C", "site_num": "2", "date": d("2000-01-01"), "NO2_day_max": 99.0, "O3_day_max": float("nan")},
+        {"state": "S", "county": "C", "site_num": "3", "date": d("2000-01-01"), "O3_day_max": 0.121, "CO_day_max": 35.0},
+    ]
+    got = reports.standard_exceedances(daily_rows(spark, rows)).collect()
+    assert [tuple(r) for r in got] == [("S", 2000, 3, 1, 1, 0, 0)]
