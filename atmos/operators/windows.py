@@ -119,13 +119,16 @@ def top_per_group(df: DataFrame, by, order, n: int = 1) -> DataFrame:
     return df.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") <= n).drop("_pos")
 
 
-def _rank_order(col: str, tiebreak) -> list[Column]:
+def _rank_order(col: str, tiebreak, decimals: int | None = None) -> list[Column]:
     # Descending with NaN first (Spark orders NaN above numbers) and NULL last,
-    # then the tie-break columns ascending with NULL first.
-    return [F.desc_nulls_last(col)] + [F.asc_nulls_first(t) for t in tiebreak]
+    # then the tie-break columns ascending with NULL first.  With ``decimals`` the
+    # measure is compared rounded, so values equal in exact arithmetic but apart
+    # by summation-order noise (a unit in the last place) count as tied.
+    key = F.col(col) if decimals is None else F.round(F.col(col), decimals)
+    return [key.desc_nulls_last()] + [F.asc_nulls_first(t) for t in tiebreak]
 
 
-def rank_overall(df: DataFrame, cols, names, tiebreak) -> DataFrame:
+def rank_overall(df: DataFrame, cols, names, tiebreak, decimals: int | None = None) -> DataFrame:
     """One descending ranking per measure over the whole frame, 1 = largest, NULL last,
     distinct positions with ties broken by ``tiebreak``.
 
@@ -133,14 +136,14 @@ def rank_overall(df: DataFrame, cols, names, tiebreak) -> DataFrame:
     window has no partition, so its input must already be aggregated."""
     out = df
     for c, n in zip(cols, names):
-        out = out.withColumn(n, F.row_number().over(Window.orderBy(*_rank_order(c, tiebreak))))
+        out = out.withColumn(n, F.row_number().over(Window.orderBy(*_rank_order(c, tiebreak, decimals))))
     return out
 
 
-def rank_within(df: DataFrame, by, cols, names, tiebreak) -> DataFrame:
+def rank_within(df: DataFrame, by, cols, names, tiebreak, decimals: int | None = None) -> DataFrame:
     """The same ranking restarted within each group of ``by``."""
     out = df
     for c, n in zip(cols, names):
-        w = Window.partitionBy(*by).orderBy(*_rank_order(c, tiebreak))
+        w = Window.partitionBy(*by).orderBy(*_rank_order(c, tiebreak, decimals))
         out = out.withColumn(n, F.row_number().over(w))
     return out

@@ -249,9 +249,11 @@ def volatility_ranking(daily: DataFrame, by=("city",), rows: int = 30) -> DataFr
     per_city = rolled.groupBy(*by).agg(
         *[valid_mean(f"stddev_{p}").alias(n) for p, n in zip(POLLUTANTS, avg_cols)]
     )
-    return rank_overall(per_city, avg_cols, [f"rank_{p}" for p in POLLUTANTS], by).orderBy(
-        *_nulls_first(by)
-    )
+    # Averages of deviations tie exactly in real arithmetic (groups with the same
+    # values) yet differ by summation-order noise; ranking on 9 decimals lets the
+    # tie-break decide those.
+    ranked = rank_overall(per_city, avg_cols, [f"rank_{p}" for p in POLLUTANTS], by, decimals=9)
+    return ranked.orderBy(*_nulls_first(by))
 
 
 def aqi_trend(daily: DataFrame, pollutant: str = "NO2", by=("state",), min_rows: int = 2) -> DataFrame:

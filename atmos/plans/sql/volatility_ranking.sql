@@ -17,9 +17,9 @@ WITH rolled AS (
   FROM rolled GROUP BY city
 )
 SELECT city, avg_stddev_NO2, avg_stddev_O3, avg_stddev_SO2, avg_stddev_CO,
-       CAST(row_number() OVER (ORDER BY avg_stddev_NO2 DESC NULLS LAST, city ASC NULLS FIRST) AS INTEGER) AS rank_NO2,
-       CAST(row_number() OVER (ORDER BY avg_stddev_O3 DESC NULLS LAST, city ASC NULLS FIRST) AS INTEGER) AS rank_O3,
-       CAST(row_number() OVER (ORDER BY avg_stddev_SO2 DESC NULLS LAST, city ASC NULLS FIRST) AS INTEGER) AS rank_SO2,
-       CAST(row_number() OVER (ORDER BY avg_stddev_CO DESC NULLS LAST, city ASC NULLS FIRST) AS INTEGER) AS rank_CO
+       CAST(row_number() OVER (ORDER BY round(avg_stddev_NO2, 9) DESC NULLS LAST, city ASC NULLS FIRST) AS INTEGER) AS rank_NO2,
+       CAST(row_number() OVER (ORDER BY round(avg_stddev_O3, 9) DESC NULLS LAST, city ASC NULLS FIRST) AS INTEGER) AS rank_O3,
+       CAST(row_number() OVER (ORDER BY round(avg_stddev_SO2, 9) DESC NULLS LAST, city ASC NULLS FIRST) AS INTEGER) AS rank_SO2,
+       CAST(row_number() OVER (ORDER BY round(avg_stddev_CO, 9) DESC NULLS LAST, city ASC NULLS FIRST) AS INTEGER) AS rank_CO
 FROM per_group
 ORDER BY city ASC NULLS FIRST
