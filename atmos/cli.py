@@ -8,6 +8,7 @@
     python -m atmos clean --raw-csv /data/raw --out /data/tables/site_days.parquet
     python -m atmos land --landing /data/landing --raw-zone /data/raw --checkpoint /shared/ckpt/land
     python -m atmos flatten --servers broker:9092 --source feed.raw --target feed.clean --checkpoint /shared/ckpt/flat
+    python -m atmos flatten --source-folder /data/raw_topic --target-folder /data/clean_topic --checkpoint ... --once
     python -m atmos consume aqi_spike_alerts --servers broker:9092 --topic feed.clean \\
         --checkpoint /shared/ckpt/s1 --format mongodb --option connection.uri=... --option collection=alerts
 
@@ -25,9 +26,10 @@ from atmos.plans.cleaning import clean_daily, decode_readings, encode_readings,
 from atmos.session import build_session
 from atmos.sources.collections import write_collection
 from atmos.sources.files import read_csv, write_parquet
-from atmos.sources.topics import read_topic, write_topic
+from atmos.sources.topics import read_topic, read_topic_files, write_topic, write_topic_files
 from atmos.streaming import alerts
 from atmos.streaming import jobs as stream_jobs
+from atmos.streaming.jobs import publish_readings
 from atmos.streaming.ingest import land_exports
 from atmos.streaming.runner import start
 from atmos.streaming.windows import windowed_mean
@@ -64,6 +66,19 @@ def _sink_args(p: argparse.ArgumentParser) -> None:
     p.add_argument("--option", action="append", default=[], help="key=value writer option")
 
 
+def _topic_args(p: argparse.ArgumentParser, name: str) -> None:
+    p.add_argument("--servers", help="Kafka bootstrap servers")
+    p.add_argument(name, dest="topic", help="topic name (Kafka)")
+    p.add_argument(f"{name}-folder", dest="topic_folder", help="topic as a folder of message files instead")
+    p.add_argument("--once", action="store_true", help="process what is there now, then stop")
+
+
+def _read_messages(spark, args):
+    if args.topic_folder:
+        return read_topic_files(spark, args.topic_folder)
+    return read_topic(spark, args.servers, args.topic)
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="atmos", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -87,15 +102,14 @@ def main(argv=None) -> None:
     land.add_argument("--once", action="store_true", help="process what is there now, then stop")
 
     flat = sub.add_parser("flatten", help="raw feed topic to the clean reading topic")
-    flat.add_argument("--servers", required=True)
-    flat.add_argument("--source", required=True)
-    flat.add_argument("--target", required=True)
+    _topic_args(flat, "--source")
+    flat.add_argument("--target", help="clean topic name (Kafka)")
+    flat.add_argument("--target-folder", help="clean topic as a folder of message files")
     flat.add_argument("--checkpoint", required=True)
 
     consume = sub.add_parser("consume", help="run one consumer of the clean topic")
     consume.add_argument("job", choices=sorted(CONSUMERS))
-    consume.add_argument("--servers", required=True)
-    consume.add_argument("--topic", required=True)
+    _topic_args(consume, "--topic")
     consume.add_argument("--checkpoint", required=True)
     _sink_args(consume)
 
@@ -122,13 +136,19 @@ def main(argv=None) -> None:
         trigger = {"availableNow": True} if args.once else None
         land_exports(spark, args.landing, args.raw_zone, args.checkpoint, args.files_per_trigger, trigger).awaitTermination()
     elif args.command == "flatten":
-        raw = read_topic(spark, args.servers, args.source)
-        clean_messages = encode_readings(flatten_feed(raw, keep=()), keep=())
-        write_topic(clean_messages, args.servers, args.target, args.checkpoint).awaitTermination()
+        raw = _read_messages(spark, args).withColumnRenamed("timestamp", "log_time")
+        flat = flatten_feed(raw, keep=("partition", "offset", "log_time"))
+        trigger = {"availableNow": True} if args.once else None
+        if args.target_folder:
+            query = write_topic_files(publish_readings(flat), args.target_folder, args.checkpoint, trigger)
+        else:
+            query = write_topic(encode_readings(flat, keep=()), args.servers, args.target, args.checkpoint)
+        query.awaitTermination()
     elif args.command == "consume":
-        readings = decode_readings(read_topic(spark, args.servers, args.topic), keep=())
+        readings = decode_readings(_read_messages(spark, args), keep=())
         options = _options(args.option)
-        q = start(CONSUMERS[args.job](readings), args.checkpoint, args.format, args.out, **options)
+        trigger = {"availableNow": True} if args.once else None
+        q = start(CONSUMERS[args.job](readings), args.checkpoint, args.format, args.out, trigger=trigger, **options)
         q.awaitTermination()
 
 

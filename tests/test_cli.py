@@ -24,3 +24,24 @@ def test_clean_then_report(spark, small_tables, scratch_dir):
     expected = jobs.raw_state_average_aqi(spark, small_tables).collect()
     only_got, only_expected = multiset_diff(got, expected)
     assert not only_got and not only_expected
+
+
+def test_flatten_then_consume_through_message_folders(spark, small_tables, scratch_dir):
+    from atmos.schemas import MESSAGE_SCHEMA
+    from atmos.sources.files import read_table_stream
+    from atmos.sources.topics import write_topic_files
+    from atmos.streaming import jobs as stream_jobs
+
+    raw_topic = os.path.join(scratch_dir, "raw_topic")
+    source = read_table_stream(spark, small_tables, "feed_messages", MESSAGE_SCHEMA)
+    write_topic_files(source, raw_topic, os.path.join(scratch_dir, "ck0"), {"availableNow": True}).awaitTermination()
+    clean_topic = os.path.join(scratch_dir, "clean_topic")
+    main(["flatten", "--source-folder", raw_topic, "--target-folder", clean_topic,
+          "--checkpoint", os.path.join(scratch_dir, "ck1"), "--once"])
+    alerts_out = os.path.join(scratch_dir, "alerts")
+    main(["consume", "aqi_spike_alerts", "--topic-folder", clean_topic,
+          "--checkpoint", os.path.join(scratch_dir, "ck2"), "--out", alerts_out, "--once"])
+    got = spark.read.parquet(alerts_out).collect()
+    expected = stream_jobs.raw_feed_spike_alerts(spark, small_tables).collect()
+    only_got, only_expected = multiset_diff(got, expected)
+    assert not only_got and not only_expected
