@@ -39,39 +39,32 @@ DAILY_MEASURE_COLUMNS = tuple(d for _, d in MEASURES)
 
 # Column names of the raw export after header normalisation (lower case, '_' for ' ').
 RAW_COLUMNS = (
-    "state_code",
-    "county_code",
-    "site_num",
-    "address",
-    "state",
-    "county",
-    "city",
-    "date_local",
-) + tuple(
-    c
-    for p in POLLUTANTS
-    for c in (raw_measure(p, "units"),) + tuple(raw_measure(p, r) for r, _ in MEASURE_SUFFIXES)
+    "state_code", "county_code", "site_num", "address", "state", "county", "city", "date_local",
+    "no2_units", "no2_mean", "no2_1st_max_value", "no2_1st_max_hour", "no2_aqi",
+    "o3_units", "o3_mean", "o3_1st_max_value", "o3_1st_max_hour", "o3_aqi",
+    "so2_units", "so2_mean", "so2_1st_max_value", "so2_1st_max_hour", "so2_aqi",
+    "co_units", "co_mean", "co_1st_max_value", "co_1st_max_hour", "co_aqi",
 )
 
 # The header line of an export file, as the monitoring agency writes it.
 EXPORT_HEADER = (
-    "State Code",
-    "County Code",
-    "Site Num",
-    "Address",
-    "State",
-    "County",
-    "City",
-    "Date Local",
-) + tuple(
-    h
-    for p in POLLUTANTS
-    for h in (f"{p} Units", f"{p} Mean", f"{p} 1st Max Value", f"{p} 1st Max Hour", f"{p} AQI")
+    "State Code", "County Code", "Site Num", "Address", "State", "County", "City", "Date Local",
+    "NO2 Units", "NO2 Mean", "NO2 1st Max Value", "NO2 1st Max Hour", "NO2 AQI",
+    "O3 Units", "O3 Mean", "O3 1st Max Value", "O3 1st Max Hour", "O3 AQI",
+    "SO2 Units", "SO2 Mean", "SO2 1st Max Value", "SO2 1st Max Hour", "SO2 AQI",
+    "CO Units", "CO Mean", "CO 1st Max Value", "CO 1st Max Hour", "CO AQI",
 )
 
 RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS])
 
-DAILY_COLUMNS = LOCATION_COLUMNS + ("date",) + DAILY_MEASURE_COLUMNS
+# The 22 columns of the clean daily table.
+DAILY_COLUMNS = (
+    "site_num", "address", "state", "county", "city", "date",
+    "NO2_mean", "NO2_day_max", "NO2_hour_max", "NO2_AQI",
+    "O3_mean", "O3_day_max", "O3_hour_max", "O3_AQI",
+    "SO2_mean", "SO2_day_max", "SO2_hour_max", "SO2_AQI",
+    "CO_mean", "CO_day_max", "CO_hour_max", "CO_AQI",
+)
 DAILY_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in LOCATION_COLUMNS]
     + [T.StructField("date", T.DateType())]

@@ -115,3 +115,11 @@ def test_feed_status(spark):
     msgs = _messages(spark, ['{"status":"success"}', '{"status":"fail"}', "{bad", "{}", '{"status":"fail"}'])
     got = {r.status: r.messages for r in feed_message_status(msgs).collect()}
     assert got == {"success": 1, "fail": 2, None: 2}
+
+
+def test_declared_columns_agree():
+    from atmos import schemas
+
+    assert schemas.DAILY_COLUMNS == schemas.LOCATION_COLUMNS + ("date",) + schemas.DAILY_MEASURE_COLUMNS
+    assert [h.lower().replace(" ", "_") for h in schemas.EXPORT_HEADER] == list(schemas.RAW_COLUMNS)
+    assert [f.name for f in schemas.DAILY_SCHEMA.fields] == list(schemas.DAILY_COLUMNS)
