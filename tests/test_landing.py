@@ -115,3 +115,43 @@ def test_audit_matches_csv_module_on_tables(spark, medium_tables):
         else:
             expected = (False, None, copies)
         assert got[r.path] == expected
+
+
+def _materialise(listing_rows, folder):
+    for r in listing_rows:
+        target = os.path.join(folder, r.path.split(":", 1)[-1].lstrip("/"))
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as fh:
+            fh.write(bytes(r.content))
+
+
+def test_folder_reader_and_listing_parser_agree(spark, medium_tables, scratch_dir):
+    listing = read_table(spark, medium_tables, LANDING_FILES)
+    folder = os.path.join(scratch_dir, "landing")
+    _materialise(listing.collect(), folder)
+    from atmos.sources.landing import read_export_folder, read_landing_listing
+
+    via_reader = read_export_folder(spark, folder).drop("source_path").collect()
+    via_listing = parse_export_files(read_landing_listing(spark, folder)).drop("source_path").collect()
+    from_table = parse_export_files(listing).drop("source_path").collect()
+    for a, b in [(via_reader, from_table), (via_listing, from_table)]:
+        only_a, only_b = multiset_diff(a, b)
+        assert not only_a and not only_b
+
+
+def test_stream_cleaning_equals_batch_cleaning(spark, medium_tables, scratch_dir):
+    from atmos.plans.cleaning import clean_daily
+    from atmos.schemas import DAILY_SCHEMA
+    from atmos.streaming.ingest import clean_exports
+
+    listing = read_table(spark, medium_tables, LANDING_FILES)
+    folder = os.path.join(scratch_dir, "landing")
+    _materialise(listing.collect(), folder)
+    clean = os.path.join(scratch_dir, "clean")
+    q = clean_exports(spark, folder, clean, os.path.join(scratch_dir, "ck"), files_per_trigger=2, trigger={"availableNow": True})
+    q.awaitTermination()
+    got = spark.read.schema(DAILY_SCHEMA).parquet(clean).collect()
+    expected = clean_daily(parse_export_files(listing).drop("source_path")).collect()
+    only_got, only_expected = multiset_diff(got, expected)
+    assert not only_got and not only_expected
+    assert max(p.numInputRows for p in q.recentProgress) > 0 and len([p for p in q.recentProgress if p.numInputRows]) >= 2
