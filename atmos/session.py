@@ -33,9 +33,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     Stream checkpoints and intermediate tables go there, because every executor
     and a restarted driver must reach them; a machine-local folder would not
     survive the loss of that machine."""
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        try:
+            root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        except Exception:
+            root = None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

@@ -51,12 +51,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` (any Hadoop URI) is a directory."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.isDirectory(hpath))
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table path names one file (rather than a folder of files)."""
+    files = spark.read.parquet(path).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1])
 
 
 def read_table_stream(
@@ -75,6 +73,6 @@ def read_table_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    if is_directory(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    if is_single_file(spark, path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(path)
