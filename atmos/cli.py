@@ -7,6 +7,7 @@
         --option connection.uri=mongodb://host --option database=air --option collection=sites_per_state
     python -m atmos clean --raw-csv /data/raw --out /data/tables/site_days.parquet
     python -m atmos land --landing /data/landing --raw-zone /data/raw --checkpoint /shared/ckpt/land
+    python -m atmos land --landing /data/landing --clean-table /data/tables/site_days.parquet --checkpoint ...
     python -m atmos flatten --servers broker:9092 --source feed.raw --target feed.clean --checkpoint /shared/ckpt/flat
     python -m atmos flatten --source-folder /data/raw_topic --target-folder /data/clean_topic --checkpoint ... --once
     python -m atmos consume aqi_spike_alerts --servers broker:9092 --topic feed.clean \\
@@ -30,8 +31,8 @@ from atmos.sources.topics import read_topic, read_topic_files, write_topic, writ
 from atmos.streaming import alerts
 from atmos.streaming import jobs as stream_jobs
 from atmos.streaming.jobs import publish_readings
-from atmos.streaming.ingest import land_exports
-from atmos.streaming.runner import start
+from atmos.streaming.ingest import clean_exports, land_exports
+from atmos.streaming.runner import rows_dropped_by_watermark, start
 from atmos.streaming.windows import windowed_mean
 
 # Stream consumers of the clean topic: name -> transformation of decoded readings.
@@ -71,12 +72,13 @@ def _topic_args(p: argparse.ArgumentParser, name: str) -> None:
     p.add_argument(name, dest="topic", help="topic name (Kafka)")
     p.add_argument(f"{name}-folder", dest="topic_folder", help="topic as a folder of message files instead")
     p.add_argument("--once", action="store_true", help="process what is there now, then stop")
+    p.add_argument("--max-per-trigger", type=int, help="messages (Kafka) or files (folder) per trigger")
 
 
 def _read_messages(spark, args):
     if args.topic_folder:
-        return read_topic_files(spark, args.topic_folder)
-    return read_topic(spark, args.servers, args.topic)
+        return read_topic_files(spark, args.topic_folder, max_files_per_trigger=args.max_per_trigger)
+    return read_topic(spark, args.servers, args.topic, max_offsets_per_trigger=args.max_per_trigger)
 
 
 def main(argv=None) -> None:
@@ -96,10 +98,11 @@ def main(argv=None) -> None:
 
     land = sub.add_parser("land", help="land export files from a landing folder into the raw zone")
     land.add_argument("--landing", required=True)
-    land.add_argument("--raw-zone", required=True)
+    land.add_argument("--raw-zone", help="raw zone folder for landed CSV rows")
     land.add_argument("--checkpoint", required=True)
     land.add_argument("--files-per-trigger", type=int, default=10)
     land.add_argument("--once", action="store_true", help="process what is there now, then stop")
+    land.add_argument("--clean-table", help="clean the landed rows into this daily Parquet table instead")
 
     flat = sub.add_parser("flatten", help="raw feed topic to the clean reading topic")
     _topic_args(flat, "--source")
@@ -134,7 +137,11 @@ def main(argv=None) -> None:
         write_parquet(clean_daily(read_csv(spark, args.raw_csv)), args.out)
     elif args.command == "land":
         trigger = {"availableNow": True} if args.once else None
-        land_exports(spark, args.landing, args.raw_zone, args.checkpoint, args.files_per_trigger, trigger).awaitTermination()
+        if args.clean_table:
+            q = clean_exports(spark, args.landing, args.clean_table, args.checkpoint, args.files_per_trigger, trigger)
+        else:
+            q = land_exports(spark, args.landing, args.raw_zone, args.checkpoint, args.files_per_trigger, trigger)
+        q.awaitTermination()
     elif args.command == "flatten":
         raw = _read_messages(spark, args).withColumnRenamed("timestamp", "log_time")
         flat = flatten_feed(raw, keep=("partition", "offset", "log_time"))
@@ -150,6 +157,9 @@ def main(argv=None) -> None:
         trigger = {"availableNow": True} if args.once else None
         q = start(CONSUMERS[args.job](readings), args.checkpoint, args.format, args.out, trigger=trigger, **options)
         q.awaitTermination()
+        dropped = rows_dropped_by_watermark(q)
+        if dropped:
+            print(f"rows dropped by the watermark: {dropped}")
 
 
 if __name__ == "__main__":
