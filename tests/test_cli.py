@@ -45,3 +45,19 @@ def test_flatten_then_consume_through_message_folders(spark, small_tables, scrat
     expected = stream_jobs.raw_feed_spike_alerts(spark, small_tables).collect()
     only_got, only_expected = multiset_diff(got, expected)
     assert not only_got and not only_expected
+
+
+def test_consume_one_message_per_trigger_reports_drops(spark, scratch_dir, capsys):
+    from tests.test_streaming import _logged, _random_messages, _write_files
+    from atmos.streaming.windows import replay_per_message
+
+    topic = os.path.join(scratch_dir, "topic")
+    _write_files(topic, [[v] for v in _random_messages(24, seed=9)])
+    out = os.path.join(scratch_dir, "windows")
+    main(["consume", "windowed_state_aqi", "--topic-folder", topic, "--max-per-trigger", "1",
+          "--checkpoint", os.path.join(scratch_dir, "ck"), "--out", out, "--once"])
+    got = spark.read.parquet(out).collect()
+    expected = replay_per_message(_logged(spark, topic)).collect()
+    only_got, only_expected = multiset_diff(got, expected)
+    assert not only_got and not only_expected
+    assert "rows dropped by the watermark" in capsys.readouterr().out
