@@ -123,3 +123,24 @@ def test_declared_columns_agree():
     assert schemas.DAILY_COLUMNS == schemas.LOCATION_COLUMNS + ("date",) + schemas.DAILY_MEASURE_COLUMNS
     assert [h.lower().replace(" ", "_") for h in schemas.EXPORT_HEADER] == list(schemas.RAW_COLUMNS)
     assert [f.name for f in schemas.DAILY_SCHEMA.fields] == list(schemas.DAILY_COLUMNS)
+
+
+def test_reading_lateness(spark):
+    from atmos.plans.quality import reading_lateness
+
+    log = dt.datetime(2026, 1, 5, 12, 0, 0)
+
+    def msg(i, state, ts):
+        body = {"state": state} if state else {}
+        if ts:
+            body["timestamp"] = ts
+        return (i, 0, log, json.dumps(body).encode())
+
+    # Made-up clean-topic messages: lags of 600 s (not over), 601 s, -30 s, and no time.
+    rows = [msg(0, "S", "2026-01-05T11:50:00.000Z"), msg(1, "S", "2026-01-05T11:49:59.000Z"),
+            msg(2, None, "2026-01-05T12:00:30.000Z"), msg(3, "S", None)]
+    df = spark.createDataFrame(rows, "offset long, partition int, timestamp timestamp, value binary")
+    got = {r.state: r for r in reading_lateness(df).collect()}
+    assert (got["S"].readings, got["S"].max_lag_seconds, got["S"].later_than_allowance) == (2, 601.0, 1)
+    assert got["S"].avg_lag_seconds == 600.5
+    assert (got[None].readings, got[None].max_lag_seconds, got[None].later_than_allowance) == (1, -30.0, 0)
