@@ -74,3 +74,10 @@ def test_coverage_join_meets_aggregated_rows(spark, small_tables):
     plan = _plan(jobs.feed_location_coverage(spark, small_tables))
     join_at = plan.index("Join")
     assert "partial_count(1)" in plan[join_at:]
+
+
+@pytest.mark.parametrize("name", ["common_peak_hour", "no2_trend_by_state", "aqi_trend_all_pollutants",
+                                  "top_cities_by_pollutant", "global_mean_by_pollutant"])
+def test_all_pollutants_from_one_scan(spark, small_tables, name):
+    plan = _plan(getattr(jobs, name)(spark, small_tables))
+    assert plan.count("FileScan parquet") == 1
