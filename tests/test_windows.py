@@ -45,3 +45,20 @@ def test_rolling_stddev_matches_plain_window_across_chunks(spark, chunk_rows):
     expected = df.select("*", F.stddev_samp("v").over(w).alias("s"))
     only_got, only_expected = multiset_diff(got.collect(), expected.collect())
     assert not only_got and not only_expected
+
+
+def test_rolling_stddev_without_broadcast(spark):
+    df = _skewed(spark, n=1500, seed=11)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        chunked = rolling_stddev(df, ["g"], ["day", "k", "v"], ["v"], rows=30, names=["s"], chunk_rows=40)
+        plan = chunked._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
+        got = chunked.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    w = Window.partitionBy("g").orderBy(F.asc_nulls_first("day"), F.asc_nulls_first("k"), F.asc_nulls_first("v")).rowsBetween(-29, 0)
+    expected = df.select("*", F.stddev_samp("v").over(w).alias("s")).collect()
+    only_got, only_expected = multiset_diff(got, expected)
+    assert not only_got and not only_expected
