@@ -30,27 +30,46 @@ def _window_columns(by) -> list[Column]:
     ]
 
 
-def windowed_mean(
-    readings: DataFrame,
+def with_lateness(df: DataFrame, time: str = "timestamp", delay: str = "10 minutes") -> DataFrame:
+    """Track a watermark of (latest ``time`` seen) - ``delay`` for the whole query;
+    stateful operators after it drop rows for windows already closed.  Rows with a
+    NULL time cannot be placed and are dropped."""
+    return df.filter(F.col(time).isNotNull()).withWatermark(time, delay)
+
+
+def tumbling_mean(
+    df: DataFrame,
+    time: str = "timestamp",
     size: str = "10 minutes",
-    delay: str = "10 minutes",
     by=("state",),
     value: str = "aqi",
-    time: str = "timestamp",
     name: str = "avg_aqi",
 ) -> DataFrame:
-    """Mean of ``value`` per ``by`` group and tumbling event-time window of ``size``,
-    tolerating ``delay`` of lateness.  Rows with a NULL time are dropped."""
+    """Mean of ``value`` per ``by`` group and epoch-aligned ``[start, end)`` window of
+    ``size``, with the window flattened into ``window_start`` and ``window_end``.
+    In a stream the state is one running (sum, count) per window and group."""
     by = list(by)
     return (
-        readings.filter(F.col(time).isNotNull())
-        .withWatermark(time, delay)
-        .groupBy(F.window(time, size), *by)
+        df.groupBy(F.window(time, size), *by)
         .agg(F.avg(value).alias(name))
         .select(*_window_columns(by), name)
     )
 
 
+def windowed_mean(
+    readings: DataFrame,
+    size: str = "10 minutes",
+    delay: str = "10 minutes",
+    by=("state",),
+    value: str = "aqi",
+    time: str = "timestamp",
+    name: str = "avg_aqi",
+) -> DataFrame:
+    """Mean of ``value`` per ``by`` group and tumbling event-time window of ``size``,
+    tolerating ``delay`` of lateness (``with_lateness`` then ``tumbling_mean``)."""
+    return tumbling_mean(with_lateness(readings, time, delay), time, size, by, value, name)
+
+
 def closed_windows(
     readings: DataFrame,
     size: str = "10 minutes",
