@@ -81,12 +81,9 @@ def closed_windows(
 ) -> DataFrame:
     """What ``windowed_mean`` emits when all rows arrive in one trigger: the windows
     ending at or before (latest time) - ``delay``."""
-    by = list(by)
     rows = readings.filter(F.col(time).isNotNull())
-    per_window = rows.groupBy(F.window(time, size), *by).agg(F.avg(value).alias(name))
-    return per_window.filter(F.col("window.end") <= _closing_time(rows, time, delay)).select(
-        *_window_columns(by), name
-    )
+    per_window = tumbling_mean(rows, time, size, by, value, name)
+    return per_window.filter(F.col("window_end") <= _closing_time(rows, time, delay))
 
 
 def _closing_time(rows: DataFrame, time: str, delay: str) -> Column:
