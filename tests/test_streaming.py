@@ -31,19 +31,19 @@ def _reading(minute, aqi, state="S1"):
     return json.dumps({"city": "C", "state": state, "timestamp": ts, "aqi": aqi})
 
 
-def _write_files(folder, batches):
+def _write_files(folder, batches, first_offset=0, prefix="part"):
     """One Parquet file of messages per batch, with rising modification times."""
     os.makedirs(folder, exist_ok=True)
-    offset = 0
+    offset = first_offset
     for i, batch in enumerate(batches):
         rows = []
         for value in batch:
             rows.append({"key": None, "value": value.encode(), "topic": "feed.clean", "partition": 0,
                          "offset": offset, "timestamp": T0 + dt.timedelta(hours=1, seconds=offset)})
             offset += 1
-        path = os.path.join(folder, f"part-{i:05d}.parquet")
+        path = os.path.join(folder, f"{prefix}-{i:05d}.parquet")
         pq.write_table(pa.Table.from_pylist(rows, MSG_SCHEMA), path)
-        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        os.utime(path, (1_700_000_000 + first_offset + i, 1_700_000_000 + first_offset + i))
 
 
 def _window_stream(spark, folder):
@@ -184,3 +184,29 @@ def test_one_trigger_outcome_matches_closed_windows(spark, scratch_dir):
     batch = closed_windows(decode_readings(spark.read.parquet(topic), keep=())).collect()
     only_stream, only_batch = multiset_diff(streamed, batch)
     assert not only_stream and not only_batch and streamed
+
+
+def test_fan_out_consumers_restart_independently(spark, scratch_dir):
+    from atmos.streaming.runner import fan_out
+
+    topic = os.path.join(scratch_dir, "topic")
+    # Made-up readings: every one breaks both rules.
+    _write_files(topic, [[json.dumps({"aqi": 50, "humidity": 5})] * 3])
+    consumers = {
+        "aqi_spike": lambda r: alerts.alert(r, "aqi_spike"),
+        "low_humidity": lambda r: alerts.alert(r, "low_humidity"),
+    }
+    ck, out = os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "out")
+
+    def source():
+        return decode_readings(read_topic_files(spark, topic), keep=("offset",))
+
+    for q in fan_out(source(), consumers, ck, sink_root=out, trigger={"availableNow": True}).values():
+        q.awaitTermination()
+    # More messages arrive; only one consumer is restarted.
+    _write_files(topic, [[json.dumps({"aqi": 60, "humidity": 6})] * 2], first_offset=3, prefix="later")
+    only = {"aqi_spike": consumers["aqi_spike"]}
+    for q in fan_out(source(), only, ck, sink_root=out, trigger={"availableNow": True}).values():
+        q.awaitTermination()
+    assert spark.read.parquet(os.path.join(out, "aqi_spike")).count() == 5
+    assert spark.read.parquet(os.path.join(out, "low_humidity")).count() == 3
