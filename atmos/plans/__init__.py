@@ -1,2 +1,7 @@
-"""Batch jobs: cleaning (``cleaning``), the reports (``reports``) and data-quality
-checks (``quality``).  Each job is a function of DataFrames."""
+"""Batch jobs, each a function of DataFrames:
+
+* ``cleaning``  the daily cleaner, the feed flattener and the clean-topic codec;
+* ``reports``   the reports over the clean daily table;
+* ``quality``   data-quality checks: raw profiles, dropped rows, duplicates, feed
+  coverage, repeated polls, landing audit and reading lateness;
+* ``sql``       expected-result SQL for the jobs, used by the test suite."""
