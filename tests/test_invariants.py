@@ -1,6 +1,8 @@
 """Invariants: results do not depend on partitioning, file round trips are
 lossless, and the grouped slope agrees with MLlib's linear regression."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,3 +61,19 @@ def test_slope_matches_mllib(spark, small_tables):
         data = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows.filter(F.col("state") == state))
         model = LinearRegression(featuresCol="features", labelCol="y", regParam=0.0, solver="normal").fit(data)
         assert model.coefficients[0] == pytest.approx(ours[state], rel=1e-6, abs=1e-9)
+
+
+def test_raw_zone_with_agency_header(spark, scratch_dir):
+    from atmos.plans.cleaning import clean_daily
+    from atmos.schemas import EXPORT_HEADER, RAW_COLUMNS
+
+    folder = os.path.join(scratch_dir, "raw")
+    os.makedirs(folder)
+    # A made-up export line under the agency's own header names.
+    line = "04,031,0007,1 Main St,S,C,X ,2000-01-05" + ",Parts per billion,1.5,2,3,4" * 4
+    with open(os.path.join(folder, "export.csv"), "w") as fh:
+        fh.write(",".join(EXPORT_HEADER) + "\n" + line + "\n")
+    raw = read_csv(spark, folder)
+    assert tuple(raw.columns) == RAW_COLUMNS
+    row = clean_daily(raw).first()
+    assert (row.site_num, row.city, row.NO2_mean, row.CO_AQI) == ("0007", "X ", 1.5, 4.0)
