@@ -56,6 +56,7 @@ def anchors(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndar
     mixed = word[:grams] * np.uint64(0x9E3779B97F4A7C15) ^ (word[8 : 8 + grams] if GRAM > 8 else 0) * np.uint64(0xC2B2AE3D27D4EB4F)
     mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
     mixed ^= mixed >> np.uint64(32)
+    mixed >>= np.uint64(16)  # 48 bits tell anchors apart well enough; a chance match costs only a look
     least, width, span = mixed, 1, length - GRAM + 1
     while width < span:  # smallest hash among the grams of each string, by doubling windows
         step = min(width, span - width)
@@ -68,7 +69,7 @@ def anchors(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndar
 def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
     """Positions of ``data`` sorted by the ``depth`` bytes from each on."""
     key = _words(data)
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     opens = np.concatenate([[True], key[order[1:]] != key[order[:-1]]])
     rank = np.empty(len(data) + depth, np.int64)
     rank[len(data):] = -1
@@ -83,7 +84,7 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
         if not len(tied):
             return order
         follow = rank[order[tied] + step]
-        again = np.lexsort((follow, start[tied]))
+        again = np.argsort(start[tied] * len(rank) + follow + 1)
         order[tied], follow = order[tied][again], follow[again]
         opens[tied[1:]] |= (follow[1:] != follow[:-1]) & (start[tied[1:]] == start[tied[:-1]])
         sorted_to += step
@@ -96,10 +97,9 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
     ``LANES``-th position starts from nothing, the ones after it from their neighbour.
     Where a neighbour reached ``limit`` its order was settled by position, not by bytes,
     so the rule gives no start there either."""
-    n = len(data)
+    n, word = len(data), np.append(_words(data), np.uint64(0))
     before, shared = np.empty(n, np.int64), np.zeros(n, np.int64)
     before[order[0]], before[order[1:]] = -1, order[:-1]
-    padded = np.concatenate([data.astype(np.int16), np.full(limit, -1, np.int16)])
     for lane in range(LANES):
         at = np.arange(lane, n, LANES)
         if lane:
@@ -107,9 +107,12 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
             shared[at] = np.where(left < limit, np.maximum(left - 1, 0), 0)
         at = at[before[at] >= 0]
         while len(at):
-            a, b = at + shared[at], before[at] + shared[at]
-            at = at[(shared[at] < limit) & (padded[a] == padded[b]) & (padded[a] >= 0)]
-            shared[at] += 1
+            other = before[at]
+            differ = word[np.minimum(at + shared[at], n)] ^ word[np.minimum(other + shared[at], n)]
+            same = sum((differ < np.uint64(1 << bits)).astype(np.int64) for bits in range(8, 64, 8))
+            same = np.where(differ == 0, 8, same)
+            shared[at] = np.minimum(np.minimum(shared[at] + same, limit), n - np.maximum(at, other))
+            at = at[(same == 8) & (shared[at] < limit) & (shared[at] < n - np.maximum(at, other))]
     return shared[order]
 
 
@@ -129,8 +132,9 @@ def sorted_strings(pieces: list[bytes], owners: np.ndarray, length: int) -> tupl
     return data, order, np.cumsum(opens) - 1, np.minimum.reduceat(owner[order], np.flatnonzero(opens))
 
 
-def smallest_owners(pieces: list[bytes], owners: np.ndarray, length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> list[np.ndarray]:
-    """For each piece, the smallest owner of each of its ``length``-byte strings."""
+def smallest_owners(pieces: list[bytes], owners: np.ndarray, length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> np.ndarray:
+    """For every position in the joined ``pieces``, the smallest owner of the ``length``-byte
+    string there; the largest number where a piece has none."""
     ends = np.cumsum([len(p) for p in pieces])
     cuts = np.flatnonzero(np.diff(ends // shard_bytes)) + 1
     bounds = [0, *cuts.tolist(), len(pieces)]
@@ -152,12 +156,11 @@ def smallest_owners(pieces: list[bytes], owners: np.ndarray, length: int = LENGT
                 same = texts[j][at] == texts[i]
                 shards[j][3][at[same]] = np.minimum(shards[j][3][at[same]], shards[i][3][same])
     found = []
-    for (data, order, group, smallest), a, b in zip(shards, bounds, bounds[1:]):
+    for data, order, group, smallest in shards:
         least = np.full(len(data), LAST)
         least[order] = smallest[group]
-        edges = np.cumsum([0] + [len(p) for p in pieces[a:b]])
-        found += [least[x : y - length + 1] for x, y in zip(edges, edges[1:])]
-    return found
+        found.append(least)
+    return np.concatenate(found)
 
 
 def _order_key() -> Column:
@@ -167,22 +170,20 @@ def _order_key() -> Column:
 def _file_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for owner, text in zip(batch["owner"].to_pylist(), batch["text"]):
-            key, start, strings = anchors(np.frombuffer(text.as_py().encode(), np.uint8))
+            key = np.unique(anchors(np.frombuffer(text.as_py().encode(), np.uint8))[0])
             if len(key):
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(np.full(len(key), owner)), pa.array(start << 32 | strings)], ["anchor", "owner", "run"])
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(np.full(len(key), owner))], ["anchor", "owner"])
 
 
 def _collect_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of each run of strings, with the anchor it is filed under."""
     names = ["anchor", "piece", "owner", "version", "start"]
     for batch in batches:
-        for owner, version, text, runs in zip(*(batch[c] for c in ("owner", "version", "text", "runs"))):
-            data, runs = text.as_py().encode(), runs.values
-            key, run = runs.field("anchor").to_numpy(), runs.field("run").to_numpy()
-            start = run >> 32
-            end = np.minimum(start + (run & 0xFFFFFFFF) + LENGTH - 1, len(data))
-            fits = end - start >= LENGTH  # rows that repeat an id also see each other's runs
-            key, start, end = key[fits], start[fits], end[fits]
+        for owner, version, text, shared in zip(*(batch[c] for c in ("owner", "version", "text", "anchors"))):
+            data = text.as_py().encode()
+            key, start, strings = anchors(np.frombuffer(data, np.uint8))
+            held = np.isin(key, shared.values.to_numpy())
+            key, start, end = key[held], start[held], (start + strings)[held] + LENGTH - 1
             pieces = [data[a:b] for a, b in zip(start.tolist(), end.tolist())]
             same = lambda x: pa.array(np.full(len(key), x.as_py(), np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(pieces, pa.binary()), same(owner), same(version), pa.array(start)], names)
@@ -196,10 +197,17 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     held, last, first_owner = 0, (None, None), 0
 
     def settle() -> None:
-        owners = np.array([w[0] for w in waiting], np.int64)
-        for (owner, version, start), least in zip(waiting, smallest_owners(pieces, owners) if pieces else []):
-            gone = np.flatnonzero(np.diff(np.concatenate([[0], least < owner, [0]])))
-            rows.extend((owner, version, start + a, start + b + LENGTH - 1) for a, b in gone.reshape(-1, 2).tolist())
+        if not pieces:
+            return
+        owner, version, start = np.array(waiting, np.int64).T
+        size = np.array([len(p) for p in pieces])
+        least, first = smallest_owners(pieces, owner), np.cumsum(size) - size
+        # Every piece ends in positions without a string, so no run reaches into the next.
+        gone = np.diff(np.concatenate([[0], least < np.repeat(owner, size), [0]]))
+        low, high = np.flatnonzero(gone == 1), np.flatnonzero(gone == -1)
+        piece = np.searchsorted(first, low, side="right") - 1
+        shift = start[piece] - first[piece]
+        rows.extend(zip(owner[piece].tolist(), version[piece].tolist(), (low + shift).tolist(), (high + shift + LENGTH - 1).tolist()))
         pieces.clear()
         waiting.clear()
 
@@ -230,24 +238,26 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield flush()
 
 
-def repeats(docs: DataFrame) -> DataFrame:
-    """(owner, version, ranges): the byte ranges of each text that earlier documents hold."""
-    filed = docs.mapInArrow(_file_strings, "anchor long, owner long, run long")
+def repeats(docs: DataFrame, dealt: DataFrame) -> DataFrame:
+    """(owner, ranges): the byte ranges, by version, of each document's text that earlier ones hold.
+
+    ``dealt`` is ``docs`` partitioned by owner, passed in so that its exchange serves the caller too."""
+    filed = docs.select("owner", "text").mapInArrow(_file_strings, "anchor long, owner long")
     anchor = Window.partitionBy("anchor")
     shared = (
         filed.withColumn("low", F.min("owner").over(anchor))
         .withColumn("high", F.max("owner").over(anchor))
         .where("low < high")
         .groupBy("owner")
-        .agg(F.collect_list(F.struct("anchor", "run")).alias("runs"))
+        .agg(F.collect_list("anchor").alias("anchors"))
     )
-    pieces = docs.join(shared, "owner").select("owner", "version", "text", "runs").mapInArrow(
+    pieces = dealt.join(shared, "owner").mapInArrow(
         _collect_text, "anchor long, piece binary, owner long, version long, start long"
     )
     found = pieces.repartition("anchor").sortWithinPartitions("anchor", "piece", "owner", "start").mapInArrow(
         _find_repeats, "owner long, version long, low long, high long"
     )
-    return found.groupBy("owner", "version").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+    return found.groupBy("owner").agg(F.collect_list(F.struct("version", "low", "high")).alias("ranges"))
 
 
 def cut(text: str, ranges: np.ndarray) -> tuple[bytes, int, int]:
@@ -264,16 +274,18 @@ def cut(text: str, ranges: np.ndarray) -> tuple[bytes, int, int]:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, kept, n_bytes, n_removed, n_spans): each text's bytes without those earlier documents hold."""
     texts = docs.select("doc_id", _order_key().alias("owner"), F.xxhash64(text_or_empty("text")).alias("version"), text_or_empty("text").alias("text"))
-    found = repeats(texts.drop("doc_id"))
-
-    def cuts(text: pd.Series, ranges: pd.Series) -> pd.DataFrame:
-        made = [
-            cut(t, np.array([(r["low"], r["high"]) for r in x], np.int64)) if x is not None else (t.encode(), 0, 0) for t, x in zip(text, ranges)
-        ]
+    dealt = texts.repartition("owner")
+    found = repeats(texts, dealt)
+
+    def cuts(text: pd.Series, version: pd.Series, ranges: pd.Series) -> pd.DataFrame:
+        made = []
+        for t, v, x in zip(text, version, ranges):
+            own = [(r["low"], r["high"]) for r in x if r["version"] == v] if x is not None else []
+            made.append(cut(t, np.array(own, np.int64)) if own else (t.encode(), 0, 0))
         return pd.DataFrame(made, columns=["kept", "n_removed", "n_spans"])
 
     split = F.pandas_udf(cuts, "kept binary, n_removed long, n_spans long")
-    joined = texts.join(found, ["owner", "version"], "left").withColumn("c", split("text", "ranges"))
+    joined = dealt.join(found, "owner", "left").withColumn("c", split("text", "version", "ranges"))
     return joined.select("doc_id", "c.kept", F.octet_length("text").cast("long").alias("n_bytes"), "c.n_removed", "c.n_spans")
 
 
