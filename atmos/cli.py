@@ -31,8 +31,8 @@ from atmos.sources.topics import read_topic, read_topic_files, write_topic, writ
 from atmos.streaming import alerts
 from atmos.streaming import jobs as stream_jobs
 from atmos.streaming.jobs import publish_readings
-from atmos.streaming.ingest import clean_exports, land_exports
-from atmos.streaming.runner import rows_dropped_by_watermark, start
+from atmos.streaming.ingest import clean_exports, land_exports, landing_stream
+from atmos.streaming.runner import DroppedRows, start
 from atmos.streaming.windows import windowed_mean
 
 # Stream consumers of the clean topic: name -> transformation of decoded readings.
@@ -137,10 +137,11 @@ def main(argv=None) -> None:
         write_parquet(clean_daily(read_csv(spark, args.raw_csv)), args.out)
     elif args.command == "land":
         trigger = {"availableNow": True} if args.once else None
+        files = landing_stream(spark, args.landing, args.files_per_trigger)
         if args.clean_table:
-            q = clean_exports(spark, args.landing, args.clean_table, args.checkpoint, args.files_per_trigger, trigger)
+            q = clean_exports(files, args.clean_table, args.checkpoint, trigger)
         else:
-            q = land_exports(spark, args.landing, args.raw_zone, args.checkpoint, args.files_per_trigger, trigger)
+            q = land_exports(files, args.raw_zone, args.checkpoint, trigger)
         q.awaitTermination()
     elif args.command == "flatten":
         raw = _read_messages(spark, args).withColumnRenamed("timestamp", "log_time")
@@ -149,17 +150,19 @@ def main(argv=None) -> None:
         if args.target_folder:
             query = write_topic_files(publish_readings(flat), args.target_folder, args.checkpoint, trigger)
         else:
-            query = write_topic(encode_readings(flat, keep=()), args.servers, args.target, args.checkpoint)
+            query = write_topic(encode_readings(flat, keep=()), args.servers, args.target, args.checkpoint, trigger=trigger)
         query.awaitTermination()
     elif args.command == "consume":
         readings = decode_readings(_read_messages(spark, args), keep=())
         options = _options(args.option)
         trigger = {"availableNow": True} if args.once else None
+        late = DroppedRows()
+        spark.streams.addListener(late)
         q = start(CONSUMERS[args.job](readings), args.checkpoint, args.format, args.out, trigger=trigger, **options)
         q.awaitTermination()
-        dropped = rows_dropped_by_watermark(q)
-        if dropped:
-            print(f"rows dropped by the watermark: {dropped}")
+        spark.streams.removeListener(late)
+        if late.total:
+            print(f"rows dropped by the watermark: {late.total}")
 
 
 if __name__ == "__main__":

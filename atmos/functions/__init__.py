@@ -8,25 +8,22 @@ from atmos.functions.columns import (
     in_annual_range,
     is_eligible_export,
     is_number_text,
-    not_nan,
     parse_date,
     season,
     to_number,
     valid_mean,
 )
-from atmos.functions.json import decode_json, encode_json, is_json_object
+from atmos.functions.json import decoded_fields, encode_json
 
 __all__ = [
     "combined",
     "date_parts",
-    "decode_json",
+    "decoded_fields",
     "encode_json",
     "file_name",
     "in_annual_range",
     "is_eligible_export",
-    "is_json_object",
     "is_number_text",
-    "not_nan",
     "parse_date",
     "season",
     "to_number",

@@ -80,16 +80,18 @@ def combined(cols) -> Column:
     return reduce(lambda a, b: a + b, [_col(c) for c in cols])
 
 
-def not_nan(c: Column | str) -> Column:
-    return ~F.isnan(_col(c))
-
-
 def valid_mean(c: Column | str) -> Column:
     """Average that ignores NaN as well as NULL."""
     x = _col(c)
     return F.avg(F.when(~F.isnan(x), x))
 
 
+def exact_mean(c: Column | str) -> Column:
+    """``valid_mean`` summed as decimals of 15 places, so the result does not depend on row order."""
+    x = _col(c)
+    return F.avg(F.when(~F.isnan(x), x).cast("decimal(30,15)")).cast("double")
+
+
 def file_name(path: Column | str) -> Column:
     """Last segment of a path or URI."""
     return F.element_at(F.split(_col(path), "/"), -1)

@@ -9,45 +9,46 @@ from pyspark.sql import types as T
 # Timestamps on the clean topic: ISO-8601 in UTC with milliseconds and a literal Z.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 _JSON_OPTIONS = {"timestampFormat": JSON_TIMESTAMP_FORMAT, "timeZone": "UTC"}
-_READ_OPTIONS = {"timeZone": "UTC"}
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one well-formed JSON object."""
-    return F.json_object_keys(text).isNotNull()
+def _loose(kind: T.DataType) -> T.DataType:
+    """``kind`` with text and time fields declared as VARIANT, which keeps the JSON type."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _loose(f.dataType)) for f in kind.fields])
+    return T.VariantType() if isinstance(kind, (T.StringType, T.TimestampType)) else kind
 
 
-# Name of the field that receives a payload the parser rejects.
-_CORRUPT = "_corrupt_record"
+def _typed(value: Column, kind: T.DataType) -> Column:
+    """A loosely parsed value as ``kind``: text and times only where the JSON held text."""
+    if isinstance(kind, T.StructType):
+        return F.struct(*[_typed(value[f.name], f.dataType).alias(f.name) for f in kind.fields])
+    if not isinstance(kind, (T.StringType, T.TimestampType)):
+        return value
+    text = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return text if isinstance(kind, T.StringType) else text.try_cast(kind)
 
 
 def _parse(value: Column, schema: T.StructType) -> Column:
-    text = value.cast("string")
-    with_corrupt = T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())])
-    options = {**_READ_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-    return F.coalesce(F.from_json(text, with_corrupt, options), F.lit(None).cast(with_corrupt))
+    """Array of one struct, which is NULL unless the payload is one JSON object.
 
-
-def decode_json(value: Column, schema: T.StructType) -> Column:
-    """Binary or text payload to a typed struct.
-
-    A payload that is not one valid JSON object (malformed, cut off, an array or a
-    scalar) gives a struct of NULLs; a field of the wrong JSON type is NULL on its
-    own; a missing field is NULL.  Declaring a corrupt-record field makes the
-    parser drop partial results of a document it could not finish, while values of
-    a complete document that merely mistype one field are kept."""
-    parsed = _parse(value, schema)
-    return F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields])
+    Read as the only element of a list, a payload followed by more text or by a second
+    object is malformed or too long, instead of being read up to its first closing brace."""
+    options = {"timeZone": "UTC", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")), T.ArrayType(_loose(schema)), options)
+    return F.transform(F.array(listed), lambda found: F.when(F.size(found) == 1, found[0]))
 
 
 def decoded_fields(df, value: Column, schema: T.StructType, keep=()):
-    """``keep`` columns plus the decoded fields (as ``decode_json``) as top-level
-    columns, the payload parsed once per row.
+    """``keep`` columns plus the fields of a JSON payload as top-level columns.
+
+    A payload that is not one valid JSON object (malformed, cut off, followed by more
+    text, an array or a scalar) gives NULL for every field; a field of the wrong JSON
+    type is NULL on its own; a missing field is NULL.
 
-    The parsed struct passes through a generator (``inline``) so that filters on
-    the fields stay above it: pushed below a plain projection, a filter would
-    parse the payload again."""
-    return df.select(*keep, F.inline(F.array(_parse(value, schema)))).drop(_CORRUPT)
+    The payload is parsed once per row: the parsed struct passes through a generator
+    (``inline``) so that filters on the fields stay above it."""
+    parsed = df.select(*keep, F.inline(_parse(value, schema)))
+    return parsed.select(*keep, *[_typed(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in schema.fields])
 
 
 def encode_json(cols) -> Column:

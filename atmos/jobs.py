@@ -17,6 +17,7 @@ from atmos.sources.landing import parse_export_files
 SITE_DAYS = "site_days"
 DAILY_RAW = "daily_raw"
 LANDING_FILES = "landing_files"
+LANDING_BACKLOG = "landing_backlog"
 FEED_MESSAGES = "feed_messages"
 READING_MESSAGES = "reading_messages"
 FEED_LOCATIONS = "feed_locations"
@@ -29,11 +30,6 @@ def _daily(spark: SparkSession, folder: str) -> DataFrame:
 # --- cleaning -------------------------------------------------------------------
 
 
-def land_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw rows of every eligible landed export file, with the file's path."""
-    return parse_export_files(read_table(spark, folder, LANDING_FILES))
-
-
 def clean_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The typed daily table from the raw export."""
     return cleaning.clean_daily(read_table(spark, folder, DAILY_RAW))
@@ -41,8 +37,13 @@ def clean_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_landed_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Landing folder to clean daily table in one batch."""
-    raw = parse_export_files(read_table(spark, folder, LANDING_FILES)).drop("source_path")
-    return cleaning.clean_daily(raw)
+    return cleaning.clean_daily(parse_export_files(read_table(spark, folder, LANDING_FILES)))
+
+
+def merge_export_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily table after a backlog of export files: corrected site-days replaced, new ones added."""
+    landed = parse_export_files(read_table(spark, folder, LANDING_BACKLOG), keep=("modificationTime", "line"))
+    return cleaning.merge_exports(_daily(spark, folder), landed)
 
 
 def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,6 +106,16 @@ def duplicate_site_days(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_site_days(_daily(spark, folder))
 
 
+def monitoring_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of days without a report between two reported days of a site."""
+    return quality.monitoring_gaps(_daily(spark, folder))
+
+
+def sudden_aqi_jumps(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings more than 10 AQI points above the same place's reading before."""
+    return quality.sudden_aqi_jumps(decode_readings(spark, folder))
+
+
 def site_days_with_row_id(spark: SparkSession, folder: str) -> DataFrame:
     """Every daily row tagged with a unique 64-bit row id."""
     return quality.with_row_id(_daily(spark, folder))

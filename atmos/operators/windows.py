@@ -45,64 +45,32 @@ def sequence_number(df: DataFrame, by, order, name: str = "seq") -> DataFrame:
     ).drop("_gk", "_base")
 
 
-def rolling_stddev(
-    df: DataFrame,
-    by,
-    order,
-    cols,
-    rows: int = 30,
-    names=None,
-    chunk_rows: int = 8192,
-) -> DataFrame:
+def rolling_stddev(df: DataFrame, by, order, cols, rows: int = 30, names=None, ranges: int | None = None) -> DataFrame:
     """Trailing sample standard deviation of each of ``cols`` over the current row and
     up to ``rows - 1`` preceding rows of its ``by`` group, in ``order`` (ascending,
     NULL first).  NULLs are ignored; fewer than two values give NULL.  Every input
     row is kept.
 
     A plain ``partitionBy(by)`` window sends a whole group to one task, which fails
-    when one group (a hot city) holds a large share of the data.  Instead the group
-    is cut into chunks of about ``chunk_rows`` rows along ``order[0]`` (the day):
-
-    * per-(group, day) row counts -- one small row per day -- give each day's
-      starting position in its group, hence its chunk;
-    * rows of days within ``rows - 1`` positions of a later chunk are also copied
-      into that chunk as read-only context, so every frame is complete;
-    * the window runs over (group, chunk), and only each chunk's own rows are kept.
-
-    The rows are exchanged once, on (group, chunk); the day table is joined to
-    them by Spark's choice of broadcast (when small) or shuffle."""
+    when one group (a hot city) or one of its days holds a large share of the data.
+    Instead the rows are dealt to ``ranges`` of the full order (the session's shuffle
+    partitions by default), and the window runs within each range.  The last
+    ``rows - 1`` rows of a group in a range are also copied to the ranges after it, as
+    read-only context that completes the first frames there."""
     by, order, cols = list(by), list(order), list(cols)
     names = list(names or [f"stddev_{c}" for c in cols])
-    if chunk_rows < rows:
-        raise ValueError("chunk_rows must be at least the frame length")
-    first = order[0]
-    counts = df.groupBy(*by, first).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = (
-        Window.partitionBy(*by)
-        .orderBy(F.asc_nulls_first(first))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    start = F.coalesce(F.sum("_n").over(earlier), F.lit(0))
-    chunks = counts.select(
-        F.struct(*by, first).alias("_gk"),
-        F.floor(start / F.lit(chunk_rows)).alias("_c0"),
-        F.floor((start + F.col("_n") - 1 + F.lit(rows - 1)) / F.lit(chunk_rows)).alias("_c1"),
-    )
-    keyed = df.withColumn("_gk", F.struct(*by, first)).join(chunks, "_gk")
-    spread = keyed.withColumn("_chunk", F.explode(F.sequence("_c0", "_c1"))).withColumn(
-        "_home", F.col("_chunk") == F.col("_c0")
-    )
-    frame = (
-        Window.partitionBy(*by, "_chunk")
-        .orderBy(*[_asc(c) for c in order])
-        .rowsBetween(-(rows - 1), 0)
-    )
+    key = [_asc(c) for c in by + order]
+    dealt = (df.repartitionByRange(ranges, *key) if ranges else df.repartitionByRange(*key)).withColumn("_range", F.spark_partition_id())
+    from_end = F.row_number().over(Window.partitionBy("_range", *by).orderBy(*[F.desc_nulls_last(c) for c in order]))
+    # Every range on the way holds a row at least, so a row reaches fewer ranges the
+    # further it stands from the end.
+    reach = F.greatest(F.lit(rows) - from_end, F.lit(0))
+    spread = dealt.withColumn("_reach", reach).withColumn("_to", F.explode(F.sequence("_range", F.col("_range") + F.col("_reach"))))
+    frame = Window.partitionBy("_to", *by).orderBy(*[_asc(c) for c in order]).rowsBetween(-(rows - 1), 0)
     out = spread.select(
-        *df.columns,
-        *[F.stddev_samp(c).over(frame).alias(n) for c, n in zip(cols, names)],
-        "_home",
+        *df.columns, *[F.stddev_samp(c).over(frame).alias(n) for c, n in zip(cols, names)], (F.col("_to") == F.col("_range")).alias("_home")
     )
-    return out.filter(F.col("_home")).drop("_home")
+    return out.filter("_home").drop("_home")
 
 
 def top_k(df: DataFrame, col: str, k: int, tiebreak=()) -> DataFrame:

@@ -29,8 +29,8 @@ from atmos.schemas import (
 )
 
 
-def clean_daily(raw: DataFrame) -> DataFrame:
-    """Typed daily table from raw export rows.
+def clean_daily(raw: DataFrame, keep=()) -> DataFrame:
+    """Typed daily table from raw export rows, after the columns to ``keep``.
 
     Rows missing any of the sixteen measures are dropped *before* parsing, so a
     measure that is present but unparsable survives as NULL.  Location text is
@@ -39,12 +39,33 @@ def clean_daily(raw: DataFrame) -> DataFrame:
     Repeated rows are kept."""
     kept = raw.dropna(how="any", subset=list(RAW_MEASURE_COLUMNS))
     return kept.select(
+        *keep,
         *[F.col(c) for c in LOCATION_COLUMNS],
         parse_date("date_local").alias("date"),
         *[to_number(r).alias(d) for r, d in MEASURES],
     )
 
 
+def merge_exports(daily: DataFrame, landed: DataFrame) -> DataFrame:
+    """The daily table brought up to date with newly landed raw rows.
+
+    ``landed`` is parsed from a listing with its ``modificationTime`` and ``line`` kept.
+    The newest landed row of a site-day (latest file, then greatest path, then last
+    line) replaces every daily row of that site-day, or is added if there is none.
+    Rows with NULL in the site-day's columns match nothing: they are added, or stay."""
+    site_day = ["state", "county", "site_num", "date"]
+    new = clean_daily(landed, keep=("modificationTime", "source_path", "line"))
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in site_day])
+    newest = F.max_by(F.struct(*daily.columns), F.struct("modificationTime", "source_path", "line"))
+    corrected = new.where(complete).groupBy(*site_day).agg(newest.alias("row")).select("row.*")
+    return (
+        daily.join(corrected.select(*site_day), site_day, "left_anti")
+        .select(*daily.columns)
+        .union(corrected)
+        .union(new.where(~complete).select(*daily.columns))
+    )
+
+
 def missing_measures(raw: DataFrame) -> DataFrame:
     """Raw rows the cleaner drops, with how many of the sixteen measures are NULL."""
     nulls = reduce(

@@ -3,7 +3,7 @@ cleaners drop or repeat, and how well the live feed covers the polled places."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atmos.functions.columns import is_date_text, is_eligible_export, is_number_text
@@ -131,8 +131,41 @@ def landing_file_audit(listing: DataFrame) -> DataFrame:
         F.when(eligible, data_lines).cast("long").alias("data_lines"),
         digest.alias("_digest"),
     )
-    copies = audited.groupBy("_digest").agg(F.count(F.lit(1)).alias("same_content_paths"))
-    return audited.join(copies, "_digest").drop("_digest")
+    # Counted over one pass of small rows, so no file is read or hashed twice.
+    return audited.withColumn("same_content_paths", F.count(F.lit(1)).over(Window.partitionBy("_digest"))).drop("_digest")
+
+
+def monitoring_gaps(daily: DataFrame) -> DataFrame:
+    """Stretches of days on which a site (state, county, number) reported nothing,
+    between two days on which it did.  They distort trends and rolling windows."""
+    site = ["state", "county", "site_num"]
+    days = daily.select(*site, "date").dropna().distinct()
+    following = F.lead("date").over(Window.partitionBy(*site).orderBy("date"))
+    gaps = days.select(*site, F.col("date").alias("last_day"), following.alias("next_day"))
+    return gaps.withColumn("missing_days", F.date_diff("next_day", "last_day") - 1).where("missing_days > 0")
+
+
+def sudden_aqi_jumps(readings: DataFrame, rise: int = 10) -> DataFrame:
+    """Readings whose AQI is more than ``rise`` points above the same place's reading before.
+
+    Readings of one place and time count once, with their largest AQI.  Each day of a
+    place is compared on its own, its first reading with the last of the day before
+    that has any, so a busy place is spread over its days."""
+    place = ["state", "city"]
+    usable = readings.where("city is not null and timestamp is not null and aqi is not null")
+    once = usable.groupBy(*place, "timestamp").agg(F.max("aqi").alias("aqi")).withColumn("day", F.to_date("timestamp"))
+    reading = F.struct("timestamp", "aqi")
+    last = once.groupBy(*place, "day").agg(F.max(reading).alias("last"))
+    earlier = last.select(
+        F.struct(*place, "day").alias("place_day"), F.lag("last").over(Window.partitionBy(*place).orderBy("day")).alias("earlier")
+    )
+    before = F.coalesce(F.lag(reading).over(Window.partitionBy(*place, "day").orderBy("timestamp")), "earlier")
+    return (
+        once.join(earlier, F.struct(*place, "day").eqNullSafe(F.col("place_day")))
+        .withColumn("before", before)
+        .where(F.col("aqi") - F.col("before.aqi") > rise)
+        .select(*place, "timestamp", "aqi", F.col("before.timestamp").alias("previous_timestamp"), F.col("before.aqi").alias("previous_aqi"))
+    )
 
 
 def reading_lateness(messages: DataFrame, allowance_seconds: int = 600) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from atmos.functions.columns import combined, in_annual_range, season, valid_mean
+from atmos.functions.columns import combined, exact_mean, in_annual_range, season, valid_mean
 from atmos.operators.aggregates import count_unique, dedupe, kept_value, most_frequent
 from atmos.operators.filters import any_present, exclude
 from atmos.operators.joins import outer_merge
@@ -247,12 +247,9 @@ def volatility_ranking(daily: DataFrame, by=("city",), rows: int = 30) -> DataFr
     rolled = rolling_aqi_stddev(daily, by, rows)
     avg_cols = [f"avg_stddev_{p}" for p in POLLUTANTS]
     per_city = rolled.groupBy(*by).agg(
-        *[valid_mean(f"stddev_{p}").alias(n) for p, n in zip(POLLUTANTS, avg_cols)]
+        *[exact_mean(f"stddev_{p}").alias(n) for p, n in zip(POLLUTANTS, avg_cols)]
     )
-    # Averages of deviations tie exactly in real arithmetic (groups with the same
-    # values) yet differ by summation-order noise; ranking on 9 decimals lets the
-    # tie-break decide those.
-    ranked = rank_overall(per_city, avg_cols, [f"rank_{p}" for p in POLLUTANTS], by, decimals=9)
+    ranked = rank_overall(per_city, avg_cols, [f"rank_{p}" for p in POLLUTANTS], by)
     return ranked.orderBy(*_nulls_first(by))
 
 
@@ -360,7 +357,7 @@ def aqi_category_days(daily: DataFrame, site_key=FULL_SITE) -> DataFrame:
     site_key = list(site_key)
     rows = daily.select(*_unique(site_key + ["state", "date"] + list(AQI_COLUMNS)))
     kept = dedupe(rows, site_key + ["date"], list(AQI_COLUMNS))
-    overall = F.greatest(*[F.col(a) for a in AQI_COLUMNS])
+    overall = F.greatest(*[F.nanvl(a, F.lit(None)) for a in AQI_COLUMNS])
     return (
         kept.groupBy("state", F.year("date").alias("year"), aqi_category(overall).alias("category"))
         .agg(F.count(F.lit(1)).alias("site_days"))
@@ -382,11 +379,11 @@ def standard_exceedances(daily: DataFrame, standards=None, site_key=FULL_SITE) -
     if "state" not in site_key:
         raise ValueError("the site key must include the state")
     cols = [f"{p}_day_max" for p in POLLUTANTS]
-    per_day = daily.groupBy(*site_key, "date").agg(*[F.max(c).alias(c) for c in cols])
+    per_day = daily.groupBy(*site_key, "date").agg(*[F.max(F.nanvl(c, F.lit(None))).alias(c) for c in cols])
 
     def above(p):
         c = F.col(f"{p}_day_max")
-        return F.count(F.when((c > F.lit(standards[p])) & ~F.isnan(c), 1)).alias(f"{p}_days")
+        return F.count(F.when(c > F.lit(standards[p]), 1)).alias(f"{p}_days")
 
     return (
         per_day.groupBy("state", F.year("date").alias("year"))

@@ -32,7 +32,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Stream checkpoints and intermediate tables go there, because every executor
     and a restarted driver must reach them; a machine-local folder would not
-    survive the loss of that machine."""
+    survive the loss of that machine.  Where the setting is missing, a folder under the
+    warehouse, which is shared as well, takes its place."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         try:
@@ -40,9 +41,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return root.rstrip("/")
 
 

@@ -14,8 +14,9 @@ def normalize_header(df: DataFrame) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     """Scan a directory of CSV files with a header line; every column is text.
 
-    No schema inference: the cleaner decides how each field is parsed."""
-    reader = spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
+    No schema inference: the cleaner decides how each field is parsed.  Quoted fields may
+    hold line breaks; where none do, ``multiLine=False`` lets Spark split large files."""
+    reader = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').option("multiLine", True)
     for k, v in options.items():
         reader = reader.option(k, v)
     return normalize_header(reader.csv(path))

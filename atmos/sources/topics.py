@@ -48,17 +48,17 @@ def read_topic_files(
 
 
 def write_topic(
-    df: DataFrame, servers: str, topic: str, checkpoint: str, fmt: str = "kafka"
+    df: DataFrame, servers: str, topic: str, checkpoint: str, fmt: str = "kafka", trigger: dict | None = None
 ) -> StreamingQuery:
     """Publish ``key`` and ``value`` columns of a stream to a topic."""
-    return (
+    writer = (
         df.writeStream.format(fmt)
         .option("kafka.bootstrap.servers", servers)
         .option("topic", topic)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .start()
     )
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 def write_topic_files(df: DataFrame, folder: str, checkpoint: str, trigger=None) -> StreamingQuery:

@@ -5,8 +5,6 @@ neither does NaN.  The thresholds are the feed's alerting rules."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +61,3 @@ def tagged_alerts(readings: DataFrame, keep=("offset", "partition"), rules=None)
         conds.append(F.when(hit, F.lit(r)))
     names = F.filter(F.array(*conds), lambda x: x.isNotNull())
     return readings.select(*keep, F.explode(names).alias("alert"), *READING_COLUMNS)
-
-
-def union_alerts(frames) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

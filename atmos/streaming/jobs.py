@@ -11,6 +11,8 @@ the exact batch replay of ``atmos.streaming.windows``."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,19 +85,17 @@ def strong_wind_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_fan_out(spark: SparkSession, folder: str) -> DataFrame:
-    """The four alerts fed from one clean topic, one query (checkpoint and sink)
-    per rule, each alert row tagged with its rule's name."""
-    run = new_run_folder(spark, "alert_fan_out")
-    source = readings_stream(spark, folder, keep=("offset", "partition"))
-
-    def consumer(rule):
-        return lambda readings: alerts.alert(readings, rule).select(
-            "offset", "partition", F.lit(rule).alias("alert"), *READING_SCHEMA.fieldNames()
-        )
+    """The four alerts fed from one clean topic, each alert row tagged with its rule's name.
 
+    One query decodes the topic and logs every alert under its rule; one consumer per
+    rule, with a checkpoint and a collection of its own, reads that log."""
+    run = new_run_folder(spark, "alert_fan_out")
+    tagged = alerts.tagged_alerts(readings_stream(spark, folder, keep=("offset", "partition")))
+    drain(tagged, f"{run}/log/checkpoint", "parquet", f"{run}/log/alerts", partition_by=["alert"])
+    log = spark.readStream.schema(tagged.schema).parquet(f"{run}/log/alerts")
     queries = fan_out(
-        source,
-        {rule: consumer(rule) for rule in alerts.RULES},
+        log,
+        {rule: lambda rows, rule=rule: rows.where(F.col("alert") == rule) for rule in alerts.RULES},
         f"{run}/checkpoints",
         sink_root=f"{run}/alerts",
         trigger={"availableNow": True},
@@ -104,8 +104,9 @@ def alert_fan_out(spark: SparkSession, folder: str) -> DataFrame:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
-    schema = consumer("aqi_spike")(source).schema
-    return spark.read.schema(schema).parquet(*[f"{run}/alerts/{rule}" for rule in alerts.RULES])
+    # Read one by one: only a collection read on its own is read by its commit log.
+    collections = [spark.read.schema(tagged.schema).parquet(f"{run}/alerts/{rule}") for rule in alerts.RULES]
+    return reduce(DataFrame.union, collections).select(*tagged.columns)
 
 
 def _windowed(spark: SparkSession, folder: str, size: str, name: str) -> DataFrame:

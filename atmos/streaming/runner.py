@@ -8,7 +8,7 @@ storage every node reaches (see ``atmos.session.checkpoint_root``)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 
 def start(
@@ -19,6 +19,7 @@ def start(
     output_mode: str = "append",
     trigger: dict | None = None,
     query_name: str | None = None,
+    partition_by: list[str] | None = None,
     **options,
 ) -> StreamingQuery:
     """Start an append-mode query writing to ``fmt`` (at ``path`` for file sinks)."""
@@ -29,6 +30,8 @@ def start(
     )
     if path:
         writer = writer.option("path", path)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     for k, v in options.items():
         writer = writer.option(k, v)
     if trigger:
@@ -57,6 +60,25 @@ def rows_dropped_by_watermark(query: StreamingQuery) -> int:
     return total
 
 
+class DroppedRows(StreamingQueryListener):
+    """Listener that counts the rows dropped as too late over all triggers of a run."""
+
+    def __init__(self) -> None:
+        self.total = 0
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self.total += sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
 def fan_out(
     source: DataFrame,
     consumers: dict,

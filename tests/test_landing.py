@@ -43,11 +43,13 @@ def _export(lines, eol="\n"):
 
 
 # Export rows invented for the test: quoted commas, a quoted line break, doubled
-# quotes, padded numbers, empty fields and a blank line.
+# quotes, quotation marks inside plain fields, padded numbers, empty fields and a blank line.
 ROWS = [
     '04,031,0100,"1 Main St, Suite ""B""",Calvera,Harrow,Port Calder,2015-01-28,ppb, 3.5 ,7.6,15,20,ppm,0.01,0.02,9,30,ppb,1,2,3,,ppm,0.1,0.2,4,5',
     '04,031,0101,"two\nlines",Calvera,Harrow,,2015-13-28,ppb,abc,7.6,7.0,20,ppm,NaN,0.02,9,30,ppb,1,2,3,4,ppm,0.1,0.2,4,5',
     "",
+    '04,031,0102,12" intake pipe,Calvera,Harrow,Port Calder,2015-01-28,ppb,3.5,7.6,15,20,ppm,0.01,0.02,9,30,ppb,1,2,3,4,ppm,0.1,0.2,4,5',
+    '04,031,0103,Elm 7" pipe,Calvera,Harrow,Port Calder,2015-01-28,ppb,3.5,7.6,15,20,ppm,0.01,0.02,9,30,ppb,1,2,3,4,ppm,0.1,0.2,4,5',
     "05,001,0007,Elm,Ostria,Anul,Not in a city,2003-4-7,,,,,,,,,,,,,,,,,,,,",
 ]
 
@@ -56,7 +58,7 @@ def test_parse_matches_csv_module(spark):
     files = [
         ("file:/landing/a/x.csv", _export(ROWS)),
         ("file:/landing/a/b/y.csv", _export(ROWS[:2], eol="\r\n")),
-        ("file:/landing/a/b/copy.csv", _export(ROWS[:2], eol="\r\n")),
+        ("file:/landing/_arch/sub dir/copy.csv", _export(ROWS[:2], eol="\r\n")),
         ("file:/landing/.hidden.csv", _export(ROWS)),
         ("file:/landing/_tmp.csv", _export(ROWS)),
         ("file:/landing/z.csv.partial", _export(ROWS)),
@@ -65,7 +67,7 @@ def test_parse_matches_csv_module(spark):
     listing = _listing(spark, files)
     got = parse_export_files(listing).collect()
     expected = _brute_force(listing.collect())
-    assert len(expected) == 3 + 2 + 2
+    assert len(expected) == 5 + 2 + 2
     only_got, only_expected = multiset_diff(got, expected)
     assert not only_got and not only_expected
 
@@ -84,7 +86,7 @@ def test_audit_counts_lines_and_copies(spark):
         ("file:/l/readme.txt", b"hello\n"),
     ]
     got = {r.path: r for r in landing_file_audit(_listing(spark, files)).collect()}
-    assert got["file:/l/x.csv"].data_lines == 3 and got["file:/l/x.csv"].same_content_paths == 3
+    assert got["file:/l/x.csv"].data_lines == 5 and got["file:/l/x.csv"].same_content_paths == 3
     assert got["file:/l/.x.csv"].eligible is False and got["file:/l/.x.csv"].data_lines is None
     assert got["file:/l/readme.txt"].same_content_paths == 1
 
@@ -99,7 +101,7 @@ def test_read_export_folder_agrees(spark, scratch_dir):
     from atmos.sources.landing import read_export_folder
 
     got = read_export_folder(spark, folder).drop("source_path").collect()
-    assert len(got) == 3
+    assert len(got) == 5
     assert got[0].address == '1 Main St, Suite "B"' and got[1].address == "two\nlines"
 
 
@@ -142,16 +144,16 @@ def test_folder_reader_and_listing_parser_agree(spark, medium_tables, scratch_di
 def test_stream_cleaning_equals_batch_cleaning(spark, medium_tables, scratch_dir):
     from atmos.plans.cleaning import clean_daily
     from atmos.schemas import DAILY_SCHEMA
-    from atmos.streaming.ingest import clean_exports
+    from atmos.streaming.ingest import clean_exports, landing_stream
 
     listing = read_table(spark, medium_tables, LANDING_FILES)
     folder = os.path.join(scratch_dir, "landing")
     _materialise(listing.collect(), folder)
     clean = os.path.join(scratch_dir, "clean")
-    q = clean_exports(spark, folder, clean, os.path.join(scratch_dir, "ck"), files_per_trigger=2, trigger={"availableNow": True})
+    q = clean_exports(landing_stream(spark, folder, 2), clean, os.path.join(scratch_dir, "ck"), trigger={"availableNow": True})
     q.awaitTermination()
     got = spark.read.schema(DAILY_SCHEMA).parquet(clean).collect()
     expected = clean_daily(parse_export_files(listing).drop("source_path")).collect()
     only_got, only_expected = multiset_diff(got, expected)
     assert not only_got and not only_expected
-    assert max(p.numInputRows for p in q.recentProgress) > 0 and len([p for p in q.recentProgress if p.numInputRows]) >= 2
+    assert len([p for p in q.recentProgress if p.numInputRows]) >= 2

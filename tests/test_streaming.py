@@ -146,7 +146,7 @@ def test_alert_stream_equals_batch(spark, scratch_dir):
 def test_land_exports_once_per_file(spark, scratch_dir):
     from atmos.schemas import EXPORT_HEADER
     from atmos.sources.files import read_csv
-    from atmos.streaming.ingest import land_exports
+    from atmos.streaming.ingest import land_exports, landing_stream
 
     landing = os.path.join(scratch_dir, "landing")
     header = ",".join(EXPORT_HEADER)
@@ -164,11 +164,11 @@ def test_land_exports_once_per_file(spark, scratch_dir):
     drop("_temp.csv", [row.format(n="9998")])
     drop("notes.txt", ["not an export"])
     raw, ck = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "ck")
-    q = land_exports(spark, landing, raw, ck, files_per_trigger=2, trigger={"availableNow": True})
+    q = land_exports(landing_stream(spark, landing, 2), raw, ck, trigger={"availableNow": True})
     q.awaitTermination()
     assert [p.numInputRows for p in q.recentProgress if p.numInputRows] == [2, 2, 1]
     drop("2001/late.csv", [row.format(n="0100")])
-    land_exports(spark, landing, raw, ck, files_per_trigger=2, trigger={"availableNow": True}).awaitTermination()
+    land_exports(landing_stream(spark, landing, 2), raw, ck, trigger={"availableNow": True}).awaitTermination()
     landed = read_csv(spark, raw).collect()
     assert sorted(r.site_num for r in landed) == ["0000", "0001", "0002", "0003", "0004", "0100"]
     assert {(r.address, r.city) for r in landed} == {(" Addr ", "X ")}

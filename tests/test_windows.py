@@ -17,7 +17,7 @@ def _skewed(spark, n=3000, seed=7):
     for i in range(n):
         # One hot group holds most rows; NULL group and NULL order keys included.
         g = "hot" if rnd.random() < 0.7 else rnd.choice(["a", "b", None])
-        # Day 7 is crowded (far more rows than a chunk); most days are sparse.
+        # Day 7 is crowded (more rows than a range); most days are sparse.
         day = 7 if rnd.random() < 0.2 else rnd.choice([None] + list(range(40)))
         v = rnd.choice([None, float("nan")] + [float(rnd.randint(0, 50)) for _ in range(20)])
         rows.append((g, day, rnd.randint(0, 3), v))
@@ -37,10 +37,10 @@ def test_sequence_number_is_dense_and_ordered(spark):
         assert keys == sorted(keys)
 
 
-@pytest.mark.parametrize("chunk_rows", [30, 64, 100_000])
-def test_rolling_stddev_matches_plain_window_across_chunks(spark, chunk_rows):
+@pytest.mark.parametrize("ranges", [1, 40, 100, None])
+def test_rolling_stddev_matches_plain_window_across_ranges(spark, ranges):
     df = _skewed(spark).repartition(5)
-    got = rolling_stddev(df, ["g"], ["day", "k", "v"], ["v"], rows=30, names=["s"], chunk_rows=chunk_rows)
+    got = rolling_stddev(df, ["g"], ["day", "k", "v"], ["v"], rows=30, names=["s"], ranges=ranges)
     w = Window.partitionBy("g").orderBy(F.asc_nulls_first("day"), F.asc_nulls_first("k"), F.asc_nulls_first("v")).rowsBetween(-29, 0)
     expected = df.select("*", F.stddev_samp("v").over(w).alias("s"))
     only_got, only_expected = multiset_diff(got.collect(), expected.collect())
@@ -52,7 +52,7 @@ def test_rolling_stddev_without_broadcast(spark):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        chunked = rolling_stddev(df, ["g"], ["day", "k", "v"], ["v"], rows=30, names=["s"], chunk_rows=40)
+        chunked = rolling_stddev(df, ["g"], ["day", "k", "v"], ["v"], rows=30, names=["s"], ranges=37)
         plan = chunked._jdf.queryExecution().executedPlan().toString()
         assert "BroadcastHashJoin" not in plan
         got = chunked.collect()
