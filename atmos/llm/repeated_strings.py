@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from atmos.llm.frames import documents, text_or_empty
 
 LENGTH = 50
-GRAM = 16
+GRAM = 16  # a multiple of 8; longer ones need more anchors and part few more texts
 SHARD_BYTES = 4 << 20
 LANES = 8
 
@@ -53,7 +53,10 @@ def anchors(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndar
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     word = _words(data)
     grams = len(data) - GRAM + 1
-    mixed = word[:grams] * np.uint64(0x9E3779B97F4A7C15) ^ (word[8 : 8 + grams] if GRAM > 8 else 0) * np.uint64(0xC2B2AE3D27D4EB4F)
+    mixed = np.zeros(grams, np.uint64)
+    for at in range(0, GRAM, 8):
+        mixed = (mixed ^ word[at : at + grams]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
     mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
     mixed ^= mixed >> np.uint64(32)
     mixed >>= np.uint64(16)  # 48 bits tell anchors apart well enough; a chance match costs only a look
