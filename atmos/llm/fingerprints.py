@@ -4,7 +4,7 @@ A text is a set of paragraph digests.  Each digest is added to three cells of a
 table; a cell keeps the count, the sum of digests and the sum of their checks.  Equal
 paragraphs vanish when one table is subtracted from another, and cells left with a single
 digest are peeled off one after another until every differing digest is recovered.  When
-a difference is too large for the table, both texts are sketched again at twice the size.
+a difference is too large for the table, both texts are sketched again at four times the size.
 
 Paragraphs are lines, the long ones in pieces of ``PIECE_WORDS`` words; a repeated one
 counts each time.  Defined results: a NULL text counts as empty; two empty texts are
@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PIECE_WORDS = 6
+PIECE_WORDS = 10
 CELLS = 24
 
 PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -87,7 +87,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     while cells < abs(len(a) - len(b)):
         cells *= 2
     while (only := peel(sketch(a, cells) - sketch(b, cells))) is None:
-        cells *= 2
+        cells *= 4
     shared = len(a) - only[0]
     return shared / (shared + only[0] + only[1])
 
