@@ -45,16 +45,14 @@ def test_json_parsed_once_under_a_filter(spark, small_tables):
     assert "json_object_keys" not in plan.lower()
 
 
-def test_rolling_report_exchanges_rows_once(spark, small_tables):
+def test_rolling_report_never_gathers_a_city(spark, small_tables):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
     plan = _plan(jobs.rolling_aqi_stddev(spark, small_tables))
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    # Full rows are shuffled once, by (city, chunk); the other exchanges carry the
-    # per-(city, day) counts, one small row per day.
-    assert sum("_chunk" in line for line in exchanges) == 1
-    assert len(exchanges) == 3
+    # Rows are dealt by ranges of the full order; no exchange gathers a whole city.
+    assert exchanges and all("_range" in line or "_to" in line for line in exchanges)
+    assert plan.count("Exchange rangepartitioning") == 1
     assert plan.count("Window [stddev_samp") == 1
-    assert "row_number" not in plan
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
