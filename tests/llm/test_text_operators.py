@@ -108,13 +108,16 @@ def test_mix_reaches_targets(spark, odd):
 
 def test_sketch_difference_is_exact():
     rnd = random.Random(2)
+    ones, twos, expected = [], [], []
     for _ in range(60):
-        a, b = ([rnd.randrange(2**64) for _ in range(rnd.randint(0, 60))] for _ in range(2))
+        a, b = ([rnd.randrange(2**64) for _ in range(rnd.choice([0, 1, 60, 3000]))] for _ in range(2))
         common = [rnd.randrange(2**64) for _ in range(rnd.randint(0, 60))]
-        one, two = np.array(a + common, np.uint64), np.array(b + common, np.uint64)
-        expected = len(common) / len(a + b + common) if a + b + common else 1.0
-        assert fingerprints.likeness(one, two) == pytest.approx(expected)
-    assert fingerprints.as_text(fingerprints.digests("a\nb")) == fingerprints.as_text(fingerprints.digests("b\na"))
+        ones.append(np.array(a + common, np.uint64))
+        twos.append(np.array(b + common, np.uint64))
+        expected.append(len(common) / len(a + b + common) if a + b + common else 1.0)
+    assert fingerprints.likeness(ones, twos) == pytest.approx(expected)
+    one, two, other = fingerprints.as_text([fingerprints.digests(x) for x in ("a\nb", "b\na", "a\nc")])
+    assert one == two != other and fingerprints.as_text([]) == []
 
 
 def test_fingerprints_of_odd_texts(spark, odd):
