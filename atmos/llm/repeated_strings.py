@@ -6,9 +6,11 @@ shuffle, each string is filed under an anchor: the ``GRAM`` bytes in it with the
 hash.  Equal strings have equal anchors, neighbouring strings mostly share one, and an
 anchor that a single document holds needs no further look.
 
-For shared anchors the text around them is collected, sorted by anchor and read as a
-stream of shards.  Text that repeats whole is settled at once by its first document.  The
-rest of a shard gets a suffix array (Larsson-Sadakane refinement: order by the first
+A text that an earlier document holds whole goes at once, and only the first copy is
+looked at further.  For shared anchors the text around them is collected, sorted by anchor
+and read as a stream of shards.  Text that repeats whole is settled by its first document,
+and an anchor that only ever has the same text around it needs no more.  The rest of a
+shard gets a suffix array (Larsson-Sadakane refinement: order by the first
 bytes, then by the rank of what follows, at doubling depth and only within ties), common
 prefixes by Kasai's rule, and the smallest document for each group of equal strings.
 Shards that share one crowded anchor are merged by binary search in their sorted strings.
@@ -31,7 +33,7 @@ from atmos.llm.frames import documents, text_or_empty
 
 LENGTH = 50
 GRAM = 16  # a multiple of 8; longer ones need more anchors and part few more texts
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 256 << 10  # small enough for a processor's cache
 LANES = 8
 
 LAST = 2**63 - 1  # stands for a missing id
@@ -40,10 +42,7 @@ LAST = 2**63 - 1  # stands for a missing id
 def _words(data: np.ndarray) -> np.ndarray:
     """The eight bytes from every position on as one big-endian number, zeros after the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    value = np.zeros(len(data), np.uint64)
-    for i in range(8):
-        value = value << np.uint64(8) | padded[i : i + len(data)]
-    return value
+    return np.ndarray(len(data), ">u8", padded, strides=(1,)).astype(np.uint64)
 
 
 def anchors(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -172,9 +171,9 @@ def _order_key() -> Column:
 
 def _file_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for owner, text in zip(batch["owner"].to_pylist(), batch["text"]):
-            key = np.unique(anchors(np.frombuffer(text.as_py().encode(), np.uint8))[0])
-            if len(key):
+        for owner, version, text in zip(batch["owner"].to_pylist(), batch["version"].to_pylist(), batch["text"]):
+            if version:
+                key = np.unique(anchors(np.frombuffer(text.as_py().encode(), np.uint8))[0])
                 yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(np.full(len(key), owner))], ["anchor", "owner"])
 
 
@@ -183,6 +182,8 @@ def _collect_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     names = ["anchor", "piece", "owner", "version", "start"]
     for batch in batches:
         for owner, version, text, shared in zip(*(batch[c] for c in ("owner", "version", "text", "anchors"))):
+            if not version.as_py():
+                continue
             data = text.as_py().encode()
             key, start, strings = anchors(np.frombuffer(data, np.uint8))
             held = np.isin(key, shared.values.to_numpy())
@@ -198,6 +199,14 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     pieces: list[bytes] = []
     waiting: list[tuple[int, int, int]] = []
     held, last, first_owner = 0, (None, None), 0
+    opened, kinds = 0, 0  # of the latest anchor: where its pieces begin, and how many differ
+
+    def close() -> None:
+        nonlocal held, opened, kinds
+        if kinds == 1:
+            held -= sum(map(len, pieces[opened:]))
+            del pieces[opened:], waiting[opened:]
+        opened, kinds = len(pieces), 0
 
     def settle() -> None:
         if not pieces:
@@ -222,11 +231,14 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     for batch in batches:
         for anchor, piece, owner, version, start in zip(*(batch[c].to_pylist() for c in ("anchor", "piece", "owner", "version", "start"))):
-            if anchor != last[0] and held >= SHARD_BYTES:
-                settle()
-                held = 0
+            if anchor != last[0]:
+                close()
+                if held >= SHARD_BYTES:
+                    settle()
+                    held = opened = 0
             if (anchor, piece) != last:
                 last, first_owner = (anchor, piece), owner
+                kinds += 1
                 pieces.append(piece)
                 waiting.append((owner, version, start))
                 held += len(piece)
@@ -237,15 +249,16 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 waiting.append((owner, version, start))
                 held += len(piece)
         yield flush()
+    close()
     settle()
     yield flush()
 
 
-def repeats(docs: DataFrame, dealt: DataFrame) -> DataFrame:
+def repeats(texts: DataFrame) -> DataFrame:
     """(owner, ranges): the byte ranges, by version, of each document's text that earlier ones hold.
 
-    ``dealt`` is ``docs`` partitioned by owner, passed in so that its exchange serves the caller too."""
-    filed = docs.select("owner", "text").mapInArrow(_file_strings, "anchor long, owner long")
+    ``texts`` holds whole rows partitioned by owner; those of version 0 are left out."""
+    filed = texts.mapInArrow(_file_strings, "anchor long, owner long")
     anchor = Window.partitionBy("anchor")
     shared = (
         filed.withColumn("low", F.min("owner").over(anchor))
@@ -254,7 +267,7 @@ def repeats(docs: DataFrame, dealt: DataFrame) -> DataFrame:
         .groupBy("owner")
         .agg(F.collect_list("anchor").alias("anchors"))
     )
-    pieces = dealt.join(shared, "owner").mapInArrow(
+    pieces = texts.join(shared, "owner").mapInArrow(
         _collect_text, "anchor long, piece binary, owner long, version long, start long"
     )
     found = pieces.repartition("anchor").sortWithinPartitions("anchor", "piece", "owner", "start").mapInArrow(
@@ -263,9 +276,14 @@ def repeats(docs: DataFrame, dealt: DataFrame) -> DataFrame:
     return found.groupBy("owner").agg(F.collect_list(F.struct("version", "low", "high")).alias("ranges"))
 
 
-def cut(text: str, ranges: np.ndarray) -> tuple[bytes, int, int]:
+def first_holders(texts: DataFrame) -> DataFrame:
+    """(owner, held): digests of the texts that no document before ``owner`` holds whole."""
+    first = texts.groupBy("digest").agg(F.min("owner").alias("owner"))
+    return first.groupBy("owner").agg(F.sort_array(F.collect_list("digest")).alias("held"))
+
+
+def cut(data: bytes, ranges: np.ndarray) -> tuple[bytes, int, int]:
     """(bytes left, bytes removed, runs removed) once the union of ``ranges`` is taken out."""
-    data = text.encode()
     steps = np.zeros(len(data) + 1, np.int64)
     np.add.at(steps, ranges[:, 0], 1)
     np.add.at(steps, ranges[:, 1], -1)
@@ -276,19 +294,24 @@ def cut(text: str, ranges: np.ndarray) -> tuple[bytes, int, int]:
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, kept, n_bytes, n_removed, n_spans): each text's bytes without those earlier documents hold."""
-    texts = docs.select("doc_id", _order_key().alias("owner"), F.xxhash64(text_or_empty("text")).alias("version"), text_or_empty("text").alias("text"))
-    dealt = texts.repartition("owner")
-    found = repeats(texts, dealt)
+    rows = docs.select("doc_id", _order_key().alias("owner"), F.md5(text_or_empty("text")).alias("digest"), text_or_empty("text").alias("text"))
+    # Versions tell apart the texts that share an id; 0 stands for a copy of an earlier document's text.
+    version = F.coalesce(F.array_position("held", F.col("digest")), F.lit(0)).cast("long")
+    texts = rows.repartition("owner").join(first_holders(rows), "owner", "left").select("doc_id", "owner", version.alias("version"), "text")
 
     def cuts(text: pd.Series, version: pd.Series, ranges: pd.Series) -> pd.DataFrame:
         made = []
         for t, v, x in zip(text, version, ranges):
-            own = [(r["low"], r["high"]) for r in x if r["version"] == v] if x is not None else []
-            made.append(cut(t, np.array(own, np.int64)) if own else (t.encode(), 0, 0))
+            data = t.encode()
+            if v:
+                own = [(r["low"], r["high"]) for r in x if r["version"] == v] if x is not None else []
+            else:
+                own = [(0, len(data))] if len(data) >= LENGTH else []
+            made.append(cut(data, np.array(own, np.int64)) if own else (data, 0, 0))
         return pd.DataFrame(made, columns=["kept", "n_removed", "n_spans"])
 
     split = F.pandas_udf(cuts, "kept binary, n_removed long, n_spans long")
-    joined = dealt.join(found, "owner", "left").withColumn("c", split("text", "version", "ranges"))
+    joined = texts.join(repeats(texts), "owner", "left").withColumn("c", split("text", "version", "ranges"))
     return joined.select("doc_id", "c.kept", F.octet_length("text").cast("long").alias("n_bytes"), "c.n_removed", "c.n_spans")
 
 
