@@ -3,7 +3,6 @@ built-in expressions, so it runs in the JVM with no Python in the plan."""
 
 from atmos.functions.columns import (
     combined,
-    date_parts,
     file_name,
     in_annual_range,
     is_eligible_export,
@@ -17,7 +16,6 @@ from atmos.functions.json import decoded_fields, encode_json
 
 __all__ = [
     "combined",
-    "date_parts",
     "decoded_fields",
     "encode_json",
     "file_name",

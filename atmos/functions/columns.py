@@ -43,12 +43,6 @@ def parse_date(c: Column | str) -> Column:
     return F.when(_col(c).rlike(_DATE_PATTERN), F.try_to_date(_col(c), "yyyy-MM-dd"))
 
 
-def date_parts(c: Column | str = "date") -> tuple[Column, Column, Column]:
-    """Year, month and day of month of a date column."""
-    d = _col(c)
-    return F.year(d), F.month(d), F.dayofmonth(d)
-
-
 def season(c: Column | str = "date") -> Column:
     """Meteorological season of a date by month: 3-5 Spring, 6-8 Summer, 9-11 Fall,
     any other month (including a NULL date) Winter."""

@@ -3,13 +3,10 @@
 from atmos.operators.aggregates import (
     count_unique,
     dedupe,
-    frequency,
     kept_value,
-    mean_of_means,
-    means,
     most_frequent,
 )
-from atmos.operators.filters import any_present, exclude, project, require, threshold
+from atmos.operators.filters import any_present, exclude, threshold
 from atmos.operators.joins import outer_merge
 from atmos.operators.regression import grouped_slope
 from atmos.operators.windows import (
@@ -26,17 +23,12 @@ __all__ = [
     "count_unique",
     "dedupe",
     "exclude",
-    "frequency",
     "grouped_slope",
     "kept_value",
-    "mean_of_means",
-    "means",
     "most_frequent",
     "outer_merge",
-    "project",
     "rank_overall",
     "rank_within",
-    "require",
     "rolling_stddev",
     "sequence_number",
     "threshold",

@@ -6,9 +6,11 @@ reduced to one partial row per task before it is exchanged."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from atmos.operators.windows import top_per_group
+
 
 def count_unique(df: DataFrame, by, cols, name: str = "count") -> DataFrame:
     """Distinct combinations of ``cols`` per group of ``by``; NULL counts as a value."""
@@ -38,25 +40,6 @@ def kept_value(c: str) -> Column:
     return F.when(F.count(F.lit(1)) == F.count(F.col(c)), F.min(F.col(c)))
 
 
-def frequency(df: DataFrame, by, name: str = "count") -> DataFrame:
-    """Row count per group (or overall when ``by`` is empty)."""
-    return df.groupBy(*by).agg(F.count(F.lit(1)).alias(name))
-
-
-def means(df: DataFrame, by, cols, names=None) -> DataFrame:
-    """Several averages per group; NULLs are ignored, NaN propagates."""
-    names = names or [f"avg_{c}" for c in cols]
-    return df.groupBy(*by).agg(*[F.avg(c).alias(n) for c, n in zip(cols, names)])
-
-
-def mean_of_means(df: DataFrame, inner, outer, col: str, name: str | None = None) -> DataFrame:
-    """Two-level mean that weights every inner group equally."""
-    inner, outer = list(inner), list(outer)
-    name = name or col
-    first = df.groupBy(*outer, *[c for c in inner if c not in outer]).agg(F.avg(col).alias(col))
-    return first.groupBy(*outer).agg(F.avg(col).alias(name))
-
-
 def most_frequent(df: DataFrame, by, col: str, count_name: str = "count") -> DataFrame:
     """Mode of ``col`` per group and its row count; ties go to the smallest value,
     NULL counting below every value.
@@ -65,9 +48,4 @@ def most_frequent(df: DataFrame, by, col: str, count_name: str = "count") -> Dat
     picked from at most one row per distinct value of each group."""
     by = list(by)
     counted = df.groupBy(*by, col).agg(F.count(F.lit(1)).alias(count_name))
-    w = Window.partitionBy(*by).orderBy(F.desc(count_name), F.asc_nulls_first(col))
-    return (
-        counted.withColumn("_pos", F.row_number().over(w))
-        .filter(F.col("_pos") == 1)
-        .drop("_pos")
-    )
+    return top_per_group(counted, by, [F.desc(count_name), F.asc_nulls_first(col)])

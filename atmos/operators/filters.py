@@ -1,29 +1,17 @@
-"""Projections and row filters."""
+"""Row filters."""
 
 from __future__ import annotations
 
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _OPS = {">": operator.gt, ">=": operator.ge, "<": operator.lt, "<=": operator.le}
 
 
-def project(df: DataFrame, mapping: dict[str, Column | str]) -> DataFrame:
-    """One ``select`` that keeps, renames and derives columns: ``{output: source}``."""
-    return df.select(
-        *[(F.col(src) if isinstance(src, str) else src).alias(out) for out, src in mapping.items()]
-    )
-
-
-def require(df: DataFrame, cols) -> DataFrame:
-    """Drop rows with a NULL in any of ``cols``."""
-    return df.dropna(how="any", subset=list(cols))
-
-
 def threshold(df: DataFrame, col: str, op: str, value) -> DataFrame:
     """Keep rows where ``col op value`` holds strictly; NULL never matches, and
     neither does NaN (Spark orders NaN above every number)."""

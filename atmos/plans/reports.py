@@ -111,12 +111,10 @@ def top_cities_by_pollutant(daily: DataFrame, k: int = 5, site_key=SITE_NUMBER)
     avg_aqi), rank 1..k within each pollutant."""
     site_key = list(site_key)
     rows = _in_a_city(daily).select(*site_key, "date", "city", *AQI_COLUMNS)
-    long = by_pollutant(rows, [*site_key, "date", "city"], "AQI", "aqi")
-    kept = (
-        long.groupBy("pollutant", *site_key, "date")
-        .agg(F.min(F.struct("city", "aqi")).alias("_k"))
-        .select("pollutant", *site_key, "_k.city", "_k.aqi")
+    per_day = rows.groupBy(*site_key, "date").agg(
+        *[F.min(F.struct("city", F.col(aqi(p)).alias("aqi"))).alias(f"{p}_kept") for p in POLLUTANTS]
     )
+    kept = by_pollutant(per_day, site_key, "kept", "_k").select("pollutant", *site_key, "_k.city", "_k.aqi")
     per_site = kept.groupBy("pollutant", *site_key, "city").agg(F.avg("aqi").alias("aqi"))
     per_city = per_site.groupBy("pollutant", "city").agg(F.avg("aqi").alias("avg_aqi"))
     w = Window.partitionBy("pollutant").orderBy(F.desc_nulls_last("avg_aqi"), F.asc_nulls_first("city"))
@@ -268,11 +266,11 @@ def aqi_trend(daily: DataFrame, pollutant: str = "NO2", by=("state",), min_rows:
 def aqi_trend_all_pollutants(daily: DataFrame, by=("state",), min_rows: int = 2) -> DataFrame:
     """``aqi_trend`` for all four pollutants from one scan, ranked within each."""
     by = list(by)
-    rows = daily.filter(F.col(by[0]).isNotNull()).select(
-        *by, F.unix_date("date").alias("x"), *AQI_COLUMNS
+    x = F.unix_date("date")
+    fits = daily.filter(F.col(by[0]).isNotNull()).groupBy(*by).agg(
+        *[F.struct(F.regr_slope(aqi(p), x).alias("slope"), F.regr_count(aqi(p), x).alias("n")).alias(f"{p}_fit") for p in POLLUTANTS]
     )
-    long = by_pollutant(rows, [*by, "x"], "AQI", "y")
-    slopes = grouped_slope(long, ["pollutant", *by], "x", "y", min_rows, "slope")
+    slopes = by_pollutant(fits, by, "fit", "_f").filter(F.col("_f.n") >= min_rows).select("pollutant", *by, "_f.slope")
     ranked = rank_within(slopes, ["pollutant"], ["slope"], ["trend_rank"], by)
     return ranked.select("pollutant", *by, "slope", "trend_rank").orderBy("pollutant", "trend_rank")
 

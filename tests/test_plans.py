@@ -79,3 +79,9 @@ def test_coverage_join_meets_aggregated_rows(spark, small_tables):
 def test_all_pollutants_from_one_scan(spark, small_tables, name):
     plan = _plan(getattr(jobs, name)(spark, small_tables))
     assert plan.count("FileScan parquet") == 1
+
+
+@pytest.mark.parametrize("name", ["aqi_trend_all_pollutants", "top_cities_by_pollutant"])
+def test_rows_are_aggregated_before_they_are_multiplied(spark, small_tables, name):
+    plan = _plan(getattr(jobs, name)(spark, small_tables))
+    assert plan.rindex("Aggregate(") > plan.rindex("Generate inline")
