@@ -221,3 +221,23 @@ def test_shards_merge_to_the_smallest_owner(shard_bytes):
         for p in pieces:
             want += [min(o for q, o in zip(pieces, owners) if p[i : i + 6] in q) for i in range(len(p) - 5)] + [repeated_strings.LAST] * 5
         assert repeated_strings.smallest_owners(pieces, owners, 6, shard_bytes).tolist() == want
+
+
+def test_empty_tables_give_empty_results(spark):
+    none = table(spark, [(1, "x")]).limit(0)
+    results = [
+        line_dedup.without_repeated_lines(none), simhash.near_duplicate_groups(none), simhash.keep_one_of_each_group(none), quality_rules.judge(none),
+        none.select(fingerprints.compare("text", "text", "lang").alias("c")), secret_scan.scan(none), repeated_strings.remove_repeats(none),
+        quality_classifier.keep_good(none, spark.createDataFrame([(1, 1)], "doc_id long, quality int")),
+        token_rollup.token_counts(none, folder=os.environ["TOKENIZER_DIR"]),
+    ]
+    assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_long_strings_of_copies_go_whole(spark):
+    """Copies of a text lose all of it, short ones nothing, and rows that share an id keep theirs."""
+    long, short = prose(5), "short text"
+    rows = [(3, long), (1, long), (1, long), (1, short), (2, short), (4, long[:49]), (4, long[:50]), (None, long)]
+    got = repeated_strings.remove_repeats(table(spark, rows)).collect()
+    kept = sorted((str(r.doc_id), r.kept.decode(), r.n_spans) for r in got)
+    assert kept == sorted([("3", "", 1), ("1", long, 0), ("1", long, 0), ("1", short, 0), ("2", short, 0), ("4", long[:49], 0), ("4", "", 1), ("None", "", 1)])
