@@ -1,20 +1,21 @@
-"""Line deduplication by winnowing: later copies of repeated runs of lines are removed.
+"""Line deduplication: later copies of repeated runs of lines are removed.
 
-Every line with a visible character is hashed.  A window is the shortest stretch of
-consecutive lines that holds at least ``min_chars`` characters; the smallest hash in
-each window is kept as a fingerprint, so any repeated run of that length is certain to
-hold one.  Each fingerprint is compared with its earliest place in the corpus (smallest
-doc_id, then position), the match is extended over equal lines both ways, and matches
-of at least ``min_chars`` characters are deleted from the later place.
+A line goes if it lies in a run of at least ``min_chars`` characters whose lines all
+stand, in the same order, at an earlier place in the corpus (smallest doc_id, then
+position).  To find all such runs without comparing pairs, every line opens and closes a
+window: the shortest stretch of consecutive lines that holds ``min_chars`` characters.
+Windows of equal lines share a key, each is compared with the earliest place of its own
+key, and the windows inside a repeated run cover all of it.
 
 Defined results: the earliest copy of every line survives, so no content is lost.  A
 NULL or empty text has nothing to remove.  Rows that repeat an id and its text are one
 document stored twice and are treated alike; rows without an id come last in the order.
-Lines are compared by 64-bit hash with outer blanks removed.  Other columns pass through."""
+Lines are compared by 64-bit hash with outer blanks removed; those without a visible
+character do not count.  Other columns pass through."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from atmos.llm.frames import documents, text_or_empty, written
@@ -24,11 +25,10 @@ MIN_CHARS = 200
 BLANKS = " \t\r\x0b\x0c"
 
 
-def line_fingerprints(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Window minima of every document's line hashes, each with the lines around it.
+def line_windows(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """(doc_id, version, low, high, least, digest): every document's windows, from line ``low`` to ``high``.
 
-    ``before`` (nearest last) and ``after`` list the neighbours a match may extend over:
-    those within ``min_chars`` characters, beyond which another fingerprint takes over."""
+    The smallest line hash and a digest of all of them tell windows apart."""
     lines = F.transform(
         F.split(text_or_empty("text"), "\n", -1),
         lambda x: F.struct(F.xxhash64(F.btrim(x, F.lit(BLANKS))).alias("hash"), F.length(F.btrim(x, F.lit(BLANKS))).cast("long").alias("chars")),
@@ -44,56 +44,42 @@ def line_fingerprints(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
         .select("doc_id", "version", "pos", "line.hash", "line.chars")
         .where("chars > 0")
         .withColumn("end", F.sum("chars").over(in_doc.orderBy("pos")))
-        .withColumn("here", F.struct("hash", "pos", "end", "chars"))
+        .withColumn("start", F.col("end") - F.col("chars"))
     )
-    by_end = in_doc.orderBy("end")
-    window = by_end.rangeBetween(1 - min_chars, 0)
+    closed = in_doc.orderBy("end").rangeBetween(1 - min_chars, 0)
+    opened = in_doc.orderBy("start").rangeBetween(0, min_chars - 1)
+    window = lambda low, high, hashes: F.struct(low.alias("low"), high.alias("high"), F.array_min(hashes).alias("least"), F.xxhash64(hashes).alias("digest"))
     return (
-        placed.withColumn("upto", F.collect_list("here").over(window))
-        .withColumn("least", F.when(F.col("end") >= min_chars, F.min(F.struct("hash", "pos")).over(window)["pos"]))
-        .withColumn("before", F.lag("upto").over(by_end))
-        .withColumn("after", F.collect_list("here").over(by_end.rangeBetween(1, min_chars - 1)))
-        .withColumn("minima", F.collect_set("least").over(by_end.rangeBetween(0, min_chars - 1)))
-        .where(F.array_contains("minima", F.col("pos")))
-        .select("doc_id", "version", "here", F.coalesce("before", F.array().cast("array<struct<hash:bigint,pos:int,end:bigint,chars:bigint>>")).alias("before"), "after")
+        placed.withColumn("closed", F.collect_list("hash").over(closed))
+        .withColumn("low", F.min("pos").over(closed))
+        .withColumn("opened", F.collect_list("hash").over(opened))
+        .withColumn("high", F.max("pos").over(opened))
+        .withColumn("reach", F.max("end").over(opened))
+        .select(
+            "doc_id", "version",
+            F.explode(
+                F.array(
+                    F.when(F.col("end") >= min_chars, window(F.col("low"), F.col("pos"), F.col("closed"))),
+                    # One that is too short without its first line is also the window its last line closes.
+                    F.when(F.col("reach") - F.col("end") >= min_chars, window(F.col("pos"), F.col("high"), F.col("opened"))),
+                )
+            ).alias("window"),
+        )
+        .where("window is not null")
+        .select("doc_id", "version", "window.*")
     )
 
 
-def _equal_steps(ours: Column, theirs: Column) -> Column:
-    """How many leading entries of two line lists have equal hashes."""
-    same = F.zip_with(ours, theirs, lambda a, b: F.coalesce(a["hash"] == b["hash"], F.lit(False)))
-    first_other = F.array_position(same, False)
-    return F.when(first_other == 0, F.size(ours)).otherwise(first_other - 1).cast("int")
-
-
 def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """Runs to delete: (doc_id, version, runs), ``runs`` being disjoint (first, last) line positions."""
-    prints = written(line_fingerprints(docs, min_chars), "line-fingerprints").withColumn("hash", F.col("here.hash"))
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version", F.col("here.pos").alias("pos"))
-    earliest = (
-        prints.groupBy("hash")
-        .agg(F.count("*").alias("n"), F.min(F.struct(place.alias("place"), "before", "after")).alias("origin"))
-        .where("n > 1")
-        .drop("n")
-    )
-    forward = _equal_steps(F.col("after"), F.col("origin.after"))
-    back = _equal_steps(F.reverse("before"), F.reverse("origin.before"))
-    spans = (
-        prints.join(earliest, "hash")
-        .where(place != F.col("origin.place"))
-        .select(
-            "doc_id", "version",
-            F.when(back == 0, F.col("here")).otherwise(F.try_element_at(F.reverse("before"), back)).alias("low"),
-            F.when(forward == 0, F.col("here")).otherwise(F.try_element_at("after", forward)).alias("high"),
-        )
-        .where(F.expr(f"high.end - low.end + low.chars >= {min_chars}"))
-        .select("doc_id", "version", F.col("low.pos").alias("low"), F.col("high.pos").alias("high"))
-    )
+    windows = written(line_windows(docs, min_chars), "line-windows")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version", "low")
+    earliest = windows.groupBy("least", "digest").agg(F.count("*").alias("n"), F.min(place).alias("origin")).where("n > 1").drop("n")
+    spans = windows.join(earliest, ["least", "digest"]).where(place != F.col("origin")).select("doc_id", "version", "low", "high")
     in_order = Window.partitionBy("doc_id", "version").orderBy("low", "high")
     reach = F.max("high").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.distinct()
-        .withColumn("opens", (F.col("low") > F.coalesce(reach, F.lit(-1))).cast("int"))
+        spans.withColumn("opens", (F.col("low") > F.coalesce(reach, F.lit(-1))).cast("int"))
         .withColumn("run", F.sum("opens").over(in_order))
         .groupBy("doc_id", "version", "run")
         .agg(F.min("low").alias("low"), F.max("high").alias("high"))

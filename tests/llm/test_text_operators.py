@@ -49,6 +49,34 @@ def test_line_runs_lose_only_later_copies(spark, odd):
     assert {line for r in kept.collect() for line in (r.text or "").split("\n")} >= before - {""}
 
 
+def test_every_repeated_run_of_lines_is_found(spark):
+    """Short common lines stand in many surroundings, and runs share some of them."""
+    rnd = random.Random(14)
+    common, runs = ["a", "bb", "end", " "], [[prose(100 + 9 * i + j, rnd.randint(1, 3)) for j in range(9)] for i in range(6)]
+    for run in runs:
+        run[rnd.randrange(9)] = rnd.choice(common)
+    texts = []
+    for i in range(60):
+        lines = []
+        for _ in range(rnd.randint(1, 4)):
+            at = rnd.randint(0, 6)
+            lines += [*rnd.choices(common, k=rnd.randint(0, 3)), *rnd.choice(runs)[at : at + rnd.randint(1, 9)], prose(1000 + 10 * i + len(lines), 2)]
+        texts.append(lines)
+    seen, expected = set(), {}
+    for doc, lines in enumerate(texts):
+        solid, gone = [i for i, x in enumerate(lines) if x.strip()], set()
+        for a in range(len(solid)):
+            for b in range(a, len(solid)):
+                run = tuple(lines[i] for i in solid[a : b + 1])
+                if sum(map(len, run)) >= 40:
+                    if run in seen:
+                        gone.update(solid[a : b + 1])
+                    seen.add(run)
+        expected[doc] = [lines[i] for i in solid if i not in gone]
+    got = line_dedup.remove_repeated_lines(table(spark, [(i, "\n".join(x)) for i, x in enumerate(texts)]), 40).collect()
+    assert {r["row"]["doc_id"]: [x for x in r["text"].split("\n") if x.strip()] for r in got} == expected
+
+
 def test_simhash_groups_equal_brute_force(spark, odd):
     rows = odd + [(100 + i, prose(30 + i % 7, 60 + i // 7)) for i in range(40)]
     found = simhash.near_duplicate_groups(table(spark, rows)).collect()
