@@ -1,6 +1,10 @@
 """Pack tokenized documents into fixed-size training sequences by minimum bin slack.
 
 Texts become token ids of a public byte-level BPE vocabulary, closed by an end token.
+The ids are those that the vocabulary's JSON file defines.  ``tiktoken`` finds the same
+ones several times faster, except where a text holds an added token such as
+``<|endoftext|>`` or a very long run of blanks; those texts go to ``tokenizers``.
+
 Only documents longer than a sequence are cut: into full sequences, after a first piece
 that holds the remainder.
 
@@ -18,6 +22,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,6 +33,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from atmos.llm.frames import documents, written
 
@@ -39,6 +45,8 @@ ROWS_PER_GROUP = 100_000
 # How the vocabulary's texts are split before merging, as published with it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+BLANK_RUN = 100_000  # tiktoken's search gives up on runs of about a million
+
 PIECE = T.StructType(
     [
         T.StructField("piece", T.IntegerType()),
@@ -57,6 +65,23 @@ def encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+@lru_cache(maxsize=2)
+def full_encoding(path: str) -> tuple[Tokenizer, re.Pattern]:
+    """The tokenizer of the JSON file beside ``path``, and what a text holds that only it encodes rightly."""
+    tokenizer = Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+    added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+    return tokenizer, re.compile("|".join(added) or r"(?!)")
+
+
+def token_ids(text: str | None, path: str) -> np.ndarray:
+    """The ids of ``text`` in the vocabulary at ``path``."""
+    text = text or ""
+    tokenizer, added = full_encoding(path)
+    if added.search(text) or len(text) >= BLANK_RUN and re.search(rf"\s{{{BLANK_RUN}}}", text):
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+    return encoding(path).encode_to_numpy(text, disallowed_special=())
+
+
 def cut(ids: np.ndarray, size: int) -> list[tuple[int, int, int, int]]:
     """(piece, start, length, checksum) of a document's ids in pieces of at most ``size``."""
     first = len(ids) % size or size
@@ -68,9 +93,8 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS)
     """(doc_id, piece, start, length, ids_crc32): each document's ids cut to fit a sequence."""
 
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = encoding(vocabulary)
         for texts in batches:
-            ids = (np.append(tokens.encode_to_numpy(t or "", disallowed_special=()), END_TOKEN).astype("<u4") for t in texts)
+            ids = (np.append(token_ids(t, vocabulary), END_TOKEN).astype("<u4") for t in texts)
             yield pd.Series([[dict(zip(PIECE.names, x)) for x in cut(i, size)] for i in ids])
 
     split = F.pandas_udf(pieces, T.ArrayType(PIECE))

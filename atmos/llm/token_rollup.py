@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atmos.llm.packing import VOCABULARY, encoding
+from atmos.llm.packing import VOCABULARY, token_ids
 
 GROUP = ["source", "lang", "tokenizer"]
 BATCH_SCHEMA = "source string, lang string, tokenizer string, documents long, tokens long, batch string, attempt string"
@@ -31,7 +31,7 @@ BATCH_SCHEMA = "source string, lang string, tokenizer string, documents long, to
 def token_counts(docs: DataFrame, tokenizer: str = VOCABULARY, folder: str | None = None) -> DataFrame:
     """(doc_id, source, lang, tokenizer, tokens); ``folder`` holds the vocabularies (default ``TOKENIZER_DIR``)."""
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], tokenizer)
-    count = F.pandas_udf(lambda texts: pd.Series([len(encoding(path).encode_to_numpy(t or "", disallowed_special=())) for t in texts], dtype="int64"), "long")
+    count = F.pandas_udf(lambda texts: pd.Series([len(token_ids(t, path)) for t in texts], dtype="int64"), "long")
     return docs.select("doc_id", "source", "lang", F.lit(tokenizer).alias("tokenizer"), count("text").alias("tokens"))
 
 

@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from atmos.llm import components, fingerprints, line_dedup, mixing, packing, quality_classifier, quality_rules, repeated_strings, secret_scan, simhash, token_rollup
 
@@ -207,6 +208,17 @@ def test_packing_places_every_token_once(spark, odd):
     assert packing.packed(table(spark, odd).limit(0)).count() == 0
 
 
+def test_token_ids_equal_the_vocabulary_file():
+    """Marks of added tokens, long blank runs and odd characters, made up for the test."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    reference = Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+    rnd = random.Random(12)
+    noise = ["".join(chr(rnd.choice([rnd.randrange(1, 0x250), rnd.randrange(0x2000, 0xD800), rnd.randrange(0xE000, 0x20000)])) for _ in range(40)) for _ in range(300)]
+    for text in ["one<|endoftext|>two <|endoftext|>", "a" + " " * 1_000_000 + "b", "\n" * 1_200_000, "", "<|endoftext", prose(1), *noise]:
+        assert packing.token_ids(text, path).tolist() == reference.encode(text, add_special_tokens=False).ids
+    assert packing.token_ids("<|endoftext|>", path).tolist() == [50256] and len(packing.token_ids(None, path)) == 0
+
+
 def test_fullest_combination_is_the_best():
     rnd = random.Random(9)
     for _ in range(200):
