@@ -29,6 +29,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,14 +48,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 BLANK_RUN = 100_000  # tiktoken's search gives up on runs of about a million
 
-PIECE = T.StructType(
-    [
-        T.StructField("piece", T.IntegerType()),
-        T.StructField("start", T.LongType()),
-        T.StructField("length", T.LongType()),
-        T.StructField("ids_crc32", T.LongType()),
-    ]
-)
+PIECE = "piece int, start long, length long, ids array<int>"
 
 
 @lru_cache(maxsize=2)
@@ -82,23 +76,31 @@ def token_ids(text: str | None, path: str) -> np.ndarray:
     return encoding(path).encode_to_numpy(text, disallowed_special=())
 
 
-def cut(ids: np.ndarray, size: int) -> list[tuple[int, int, int, int]]:
-    """(piece, start, length, checksum) of a document's ids in pieces of at most ``size``."""
-    first = len(ids) % size or size
-    edges = [0, *range(min(first, len(ids)), len(ids), size), len(ids)]
-    return [(i, a, b - a, zlib.crc32(ids[a:b].tobytes())) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
+def cut(tokens: int, size: int) -> list[int]:
+    """Where the pieces of a document of so many tokens begin, and where the last one ends."""
+    first = tokens % size or size
+    return [0, *range(min(first, tokens), tokens, size), tokens]
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32): each document's ids cut to fit a sequence."""
-
-    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            ids = (np.append(token_ids(t, vocabulary), END_TOKEN).astype("<u4") for t in texts)
-            yield pd.Series([[dict(zip(PIECE.names, x)) for x in cut(i, size)] for i in ids])
-
-    split = F.pandas_udf(pieces, T.ArrayType(PIECE))
-    return docs.select("doc_id", F.inline(split("text")))
+    """(doc_id, piece, start, length, ids): each document's ids cut to fit a sequence."""
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [np.append(token_ids(t.as_py(), vocabulary), END_TOKEN).astype(np.int32) for t in batch["text"]]
+            edges = [np.array(cut(len(i), size)) for i in ids]
+            count = [len(e) - 1 for e in edges]
+            start = np.concatenate([e[:-1] for e in edges] or [np.zeros(0, np.int64)])
+            length = np.concatenate([np.diff(e) for e in edges] or [np.zeros(0, np.int64)])
+            number = np.concatenate([np.arange(n) for n in count] or [np.zeros(0, np.int64)])
+            ends = pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32())
+            held = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids or [np.zeros(0, np.int32)])))
+            doc = batch["doc_id"].take(pa.array(np.repeat(np.arange(len(ids)), count)))
+            columns = [doc, pa.array(number, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), held]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
+
+    schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL(PIECE)])
+    return docs.select("doc_id", "text").mapInArrow(pieces, schema)
 
 
 def fullest(counts: dict[int, int], size: int) -> dict[int, int]:
@@ -157,7 +159,7 @@ def numbered(pieces: DataFrame) -> DataFrame:
     held = dealt.groupBy("length", "group").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     starts = held.withColumn("start_number", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
-    order = Window.partitionBy("length", "group").orderBy("doc_id", "piece", "start", "ids_crc32")
+    order = Window.partitionBy("length", "group").orderBy("doc_id", "piece", "start", "ids")
     ranked = dealt.withColumn("rank", F.row_number().over(order) - 1)
     return ranked.join(starts, ["length", "group"]).withColumn("number", F.col("start_number") + F.col("rank")).drop("group", "rank", "start_number")
 
@@ -177,12 +179,19 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     return numbered(pieces).withColumn("at", where("length", "number")).select(*pieces.columns, "at.sequence_id", "at.offset")
 
 
+@F.pandas_udf(T.LongType())
+def checksum(ids: pd.Series) -> pd.Series:
+    """CRC-32 of each list of ids, as little-endian 32-bit numbers."""
+    return pd.Series([zlib.crc32(np.asarray(i, "<u4").tobytes()) for i in ids], dtype="int64")
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every piece of every document with its place among the training sequences."""
-    return packed(documents(spark, folder))
+    """Every piece of every document with its place among the training sequences, its ids as a checksum."""
+    pieces = packed(documents(spark, folder))
+    return pieces.select("doc_id", "piece", "start", "length", checksum("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def packed(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """Tokenize and pack ``docs``; ``tokenizers`` is the folder of vocabularies (default ``TOKENIZER_DIR``)."""
+    """The token ids of ``docs`` in pieces, each with its place; ``tokenizers`` is the folder of vocabularies (default ``TOKENIZER_DIR``)."""
     vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY)
     return pack(written(token_pieces(docs, vocabulary), "token-pieces"))

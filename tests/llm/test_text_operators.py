@@ -202,8 +202,12 @@ def test_packing_places_every_token_once(spark, odd):
     total = sum(r.length for r in placed)
     assert len(bins) <= -(-total // 1024) + 2
     tokens = packing.encoding(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
-    ids = np.array([*tokens.encode_ordinary(prose(1)), packing.END_TOKEN], "<u4")
-    assert [(r.start, r.length, r.ids_crc32) for r in placed if r.doc_id == 1] == [(0, len(ids), zlib.crc32(ids.tobytes()))]
+    ids = [*tokens.encode_ordinary(prose(1)), packing.END_TOKEN]
+    assert [(r.start, r.length, r.ids) for r in placed if r.doc_id == 1] == [(0, len(ids), ids)]
+    long = sorted((r.start, r.ids) for r in placed if r.doc_id == 7)
+    assert [i for _, piece in long for i in piece] == [*tokens.encode_ordinary("word " * 50_000), packing.END_TOKEN]
+    crc = table(spark, [(1, "")]).select(packing.checksum(F.array(*map(F.lit, ids))).alias("c")).first().c
+    assert crc == zlib.crc32(np.array(ids, "<u4").tobytes())
     assert [r.length for r in placed if r.doc_id == 5] == [1]
     assert packing.packed(table(spark, odd).limit(0)).count() == 0
 
