@@ -13,7 +13,11 @@ and an anchor that only ever has the same text around it needs no more.  The res
 shard gets a suffix array (Larsson-Sadakane refinement: order by the first
 bytes, then by the rank of what follows, at doubling depth and only within ties), common
 prefixes by Kasai's rule, and the smallest document for each group of equal strings.
-Shards that share one crowded anchor are merged by binary search in their sorted strings.
+Shards that share one anchor are merged by binary search in their sorted strings.
+
+An anchor inside a phrase that very many documents use gathers more text than one task
+should hold.  Past ``CROWDED_BYTES`` its strings are filed again, each under all of its
+bytes, which spreads them over the tasks and still brings equal ones together.
 
 Defined results: a NULL text counts as empty; texts shorter than ``LENGTH`` bytes stay
 whole; rows that repeat an id do not shorten each other, nor do rows without an id, which
@@ -29,11 +33,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from atmos.llm.frames import documents, text_or_empty
+from atmos.llm.frames import documents, text_or_empty, written
 
 LENGTH = 50
 GRAM = 16  # a multiple of 8; longer ones need more anchors and part few more texts
 SHARD_BYTES = 256 << 10  # small enough for a processor's cache
+CROWDED_BYTES = 4 * SHARD_BYTES  # different text around one anchor that a task holds at most
 LANES = 8
 
 LAST = 2**63 - 1  # stands for a missing id
@@ -193,20 +198,36 @@ def _collect_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(pieces, pa.binary()), same(owner), same(version), pa.array(start)], names)
 
 
-def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Byte ranges to remove, from pieces sorted by anchor, bytes and owner."""
-    rows: list[tuple[int, int, int]] = []
+def _find_repeats(batches: Iterator[pa.RecordBatch], crowded_bytes: int = CROWDED_BYTES) -> Iterator[pa.RecordBatch]:
+    """Byte ranges to remove, from pieces sorted by anchor, bytes and owner.
+
+    Ranges with a ``piece`` are not settled: they hold the text around a crowded anchor."""
+    rows: list[tuple[int, int, int, int, bytes | None]] = []
     pieces: list[bytes] = []
     waiting: list[tuple[int, int, int]] = []
     held, last, first_owner = 0, (None, None), 0
-    opened, kinds = 0, 0  # of the latest anchor: where its pieces begin, and how many differ
+    opened, kinds, around = 0, 0, 0  # of the latest anchor: where its pieces begin, how many differ, and their bytes
+
+    def drop() -> None:
+        nonlocal held
+        held -= sum(map(len, pieces[opened:]))
+        del pieces[opened:], waiting[opened:]
 
     def close() -> None:
-        nonlocal held, opened, kinds
+        nonlocal opened, kinds, around
         if kinds == 1:
-            held -= sum(map(len, pieces[opened:]))
-            del pieces[opened:], waiting[opened:]
-        opened, kinds = len(pieces), 0
+            drop()
+        opened, kinds, around = len(pieces), 0, 0
+
+    def hold(piece: bytes, owner: int, version: int, start: int) -> None:
+        nonlocal held, around
+        pieces.append(piece)
+        waiting.append((owner, version, start))
+        held += len(piece)
+        around += len(piece)
+        if around > crowded_bytes and kinds > 1:
+            rows.extend((o, v, a, a + len(p), p) for p, (o, v, a) in zip(pieces[opened:], waiting[opened:]))
+            drop()
 
     def settle() -> None:
         if not pieces:
@@ -219,13 +240,14 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         low, high = np.flatnonzero(gone == 1), np.flatnonzero(gone == -1)
         piece = np.searchsorted(first, low, side="right") - 1
         shift = start[piece] - first[piece]
-        rows.extend(zip(owner[piece].tolist(), version[piece].tolist(), (low + shift).tolist(), (high + shift + LENGTH - 1).tolist()))
+        rows.extend(zip(owner[piece].tolist(), version[piece].tolist(), (low + shift).tolist(), (high + shift + LENGTH - 1).tolist(), [None] * len(low)))
         pieces.clear()
         waiting.clear()
 
     def flush() -> pa.RecordBatch:
-        columns = zip(*rows) if rows else [[]] * 4
-        made = pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["owner", "version", "low", "high"])
+        *numbers, texts = zip(*rows) if rows else [[]] * 5
+        columns = [*(pa.array(c, pa.int64()) for c in numbers), pa.array(texts, pa.binary())]
+        made = pa.RecordBatch.from_arrays(columns, ["owner", "version", "low", "high", "piece"])
         rows.clear()
         return made
 
@@ -239,22 +261,27 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             if (anchor, piece) != last:
                 last, first_owner = (anchor, piece), owner
                 kinds += 1
-                pieces.append(piece)
-                waiting.append((owner, version, start))
-                held += len(piece)
+                hold(piece, owner, version, start)
             elif owner > first_owner:
-                rows.append((owner, version, start, start + len(piece)))
+                rows.append((owner, version, start, start + len(piece), None))
             else:  # the same document holds the piece again
-                pieces.append(piece)
-                waiting.append((owner, version, start))
-                held += len(piece)
+                hold(piece, owner, version, start)
         yield flush()
     close()
     settle()
     yield flush()
 
 
-def repeats(texts: DataFrame) -> DataFrame:
+def _refiled(crowded: DataFrame) -> DataFrame:
+    """(owner, version, low, high) of the strings in ``crowded`` pieces that an earlier document holds."""
+    strings = crowded.select("owner", "version", "low", "piece", F.explode(F.sequence(F.lit(0), F.octet_length("piece") - LENGTH)).alias("at")).select(
+        "owner", "version", (F.col("low") + F.col("at")).alias("low"), F.substring("piece", F.col("at") + 1, F.lit(LENGTH)).alias("string")
+    )
+    first = strings.groupBy("string").agg(F.min("owner").alias("first"), F.max("owner").alias("last")).where("first < last").drop("last")
+    return strings.join(first, "string").where("owner > first").select("owner", "version", "low", (F.col("low") + LENGTH).alias("high"))
+
+
+def repeats(texts: DataFrame, crowded_bytes: int = CROWDED_BYTES) -> DataFrame:
     """(owner, ranges): the byte ranges, by version, of each document's text that earlier ones hold.
 
     ``texts`` holds whole rows partitioned by owner; those of version 0 are left out."""
@@ -271,8 +298,10 @@ def repeats(texts: DataFrame) -> DataFrame:
         _collect_text, "anchor long, piece binary, owner long, version long, start long"
     )
     found = pieces.repartition("anchor").sortWithinPartitions("anchor", "piece", "owner", "start").mapInArrow(
-        _find_repeats, "owner long, version long, low long, high long"
+        lambda batches: _find_repeats(batches, crowded_bytes), "owner long, version long, low long, high long, piece binary"
     )
+    found = written(found, "repeated-strings")
+    found = found.where("piece is null").drop("piece").union(_refiled(found.where("piece is not null")))
     return found.groupBy("owner").agg(F.collect_list(F.struct("version", "low", "high")).alias("ranges"))
 
 
@@ -292,7 +321,7 @@ def cut(data: bytes, ranges: np.ndarray) -> tuple[bytes, int, int]:
     return left, len(data) - len(left), int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, crowded_bytes: int = CROWDED_BYTES) -> DataFrame:
     """(doc_id, kept, n_bytes, n_removed, n_spans): each text's bytes without those earlier documents hold."""
     rows = docs.select("doc_id", _order_key().alias("owner"), F.md5(text_or_empty("text")).alias("digest"), text_or_empty("text").alias("text"))
     # Versions tell apart the texts that share an id; 0 stands for a copy of an earlier document's text.
@@ -311,7 +340,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return pd.DataFrame(made, columns=["kept", "n_removed", "n_spans"])
 
     split = F.pandas_udf(cuts, "kept binary, n_removed long, n_spans long")
-    joined = texts.join(repeats(texts), "owner", "left").withColumn("c", split("text", "version", "ranges"))
+    joined = texts.join(repeats(texts, crowded_bytes), "owner", "left").withColumn("c", split("text", "version", "ranges"))
     return joined.select("doc_id", "c.kept", F.octet_length("text").cast("long").alias("n_bytes"), "c.n_removed", "c.n_spans")
 
 

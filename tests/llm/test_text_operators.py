@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -235,11 +236,12 @@ def test_fullest_combination_is_the_best():
         assert sum(k * n for k, n in chosen.items()) == max(sums) and all(n <= counts[k] for k, n in chosen.items())
 
 
-def test_repeated_strings_equal_brute_force(spark, odd):
+@pytest.mark.parametrize("crowded_bytes", [repeated_strings.CROWDED_BYTES, 150])
+def test_repeated_strings_equal_brute_force(spark, odd, crowded_bytes):
     rnd = random.Random(6)
     shared = [prose(60 + i, 15) for i in range(4)]
     rows = odd + [(300 + i, prose(i, 9) + rnd.choice(shared)[: rnd.randint(20, 90)] + prose(90 + i, 9)) for i in range(40)]
-    got = repeated_strings.remove_repeats(table(spark, rows)).collect()
+    got = repeated_strings.remove_repeats(table(spark, rows), crowded_bytes).collect()
     texts = [(r[0], (r[1] or "").encode()) for r in rows]
     holders = {}
     for doc, t in texts:
@@ -255,6 +257,18 @@ def test_repeated_strings_equal_brute_force(spark, odd):
     assert sorted((str(r.doc_id), hashlib.sha256(r.kept).hexdigest(), r.n_removed) for r in got) == sorted(expected)
 
 
+def test_text_around_a_crowded_anchor_is_not_held(monkeypatch):
+    """One phrase in 40,000 different sentences: a task passes them on instead of gathering them."""
+    sizes, settle = [], repeated_strings.smallest_owners
+    monkeypatch.setattr(repeated_strings, "smallest_owners", lambda pieces, owners: sizes.append(sum(map(len, pieces))) or settle(pieces, owners))
+    pieces = [b"%09d" % i + b"a phrase that everybody uses" * 2 for i in range(40_000)] + [b"x" * 60, b"y" * 60]
+    anchor, zero = [1] * 40_000 + [2, 2], [0] * len(pieces)
+    whole = pa.RecordBatch.from_pydict({"anchor": anchor, "piece": pieces, "owner": range(len(pieces)), "version": zero, "start": zero})
+    out = pa.Table.from_batches(repeated_strings._find_repeats(whole.slice(i, 5000) for i in range(0, len(pieces), 5000)))
+    assert max(sizes) <= 2 * repeated_strings.CROWDED_BYTES
+    assert out["piece"].null_count == 0 and sorted(out["owner"].to_pylist()) == list(range(40_000))
+
+
 @pytest.mark.parametrize("shard_bytes", [20, 50, 10_000])
 def test_shards_merge_to_the_smallest_owner(shard_bytes):
     rnd = random.Random(3)
