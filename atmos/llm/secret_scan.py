@@ -5,7 +5,9 @@ Three kinds of span have a shape of their own: an assignment to a secret's name
 long tokens are candidates (``random``): an encoding is inferred from their characters,
 and three tests ask whether the symbols could have been drawn at random from it -- a
 chi-squared test of uniform use, a runs test about the middle of the alphabet and the
-correlation of neighbouring symbols.  Fisher's method combines the three.
+correlation of neighbouring symbols.  Fisher's method combines the three.  Tokens without
+a letter are numbers or rules and no candidates, nor are those of letters alone whose only
+capitals begin words: fewer than one random key in 10,000 looks like either.
 
 A candidate is dismissed as ordinary text only where its p-value stays significant under
 the Benjamini-Hochberg procedure, carried out over the whole corpus within bands of
@@ -35,6 +37,9 @@ SHAPES = (
 )
 MIN_ASSIGNED = 6
 
+# A digit, or capitals where ordinary words have none.
+UNLIKE_WORDS = "[0-9]|[a-z][A-Z]|[A-Z]{2}"
+
 # Symbols in order of value, by encoding; a token belongs to the first that has all its symbols.
 ENCODINGS = (
     "0123456789abcdef",
@@ -138,7 +143,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     reach = F.max(F.when(~added, F.col("end"))).over(order)
     following = F.min(F.when(~added, F.col("start"))).over(order.rowsBetween(0, Window.unboundedFollowing))
     free = (F.coalesce(reach, F.lit(0)) <= F.col("start")) & (F.coalesce(following, F.col("end")) >= F.col("end"))
-    mixed = F.col("match").rlike("[0-9]") & F.col("match").rlike("[A-Za-z]")
+    mixed = F.col("match").rlike("[A-Za-z]") & F.col("match").rlike(UNLIKE_WORDS)
     candidates = spans.withColumn("free", free).where(added & F.col("free") & mixed).drop("free")
     secrets = random_strings(randomness(candidates))
     return spans.where(~added).drop("match").union(secrets.select("version", "kind", "start", "end"))

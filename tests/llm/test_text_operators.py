@@ -166,6 +166,15 @@ def test_secrets_are_found_and_prose_is_left(spark, odd):
     assert got == {40: [('api_key = "hunter2x', 0), ("AKIA" + "Q7" * 10, 1), ("0a" * 14, 2), (key, 3)], 41: []}
 
 
+def test_keys_without_a_digit_are_found(spark):
+    # Keys made up for the test.
+    keys = ["qZvKpRtXwBnJdLmYhGcS", "MZXWKYTBOJUHGQVRCLPA", "TkQ/hWzbXyNe+RoUvJaLpDgs"]
+    plain = " ".join(f"{prose(i, 4).replace(' ', '-')}-Chapter-of-the-Tree-Book" for i in range(300))
+    rows = [(i, f"see {key} here") for i, key in enumerate(keys)] + [(9, plain)]
+    got = {r.doc_id: [(s.start, s.end) for s in r.spans] for r in secret_scan.scan(table(spark, rows)).collect()}
+    assert got == {**{i: [(4, 4 + len(key))] for i, key in enumerate(keys)}, 9: []}
+
+
 def test_classifier_learns_what_labels_mark(spark):
     rows = [(i, prose(i) if i % 3 else prose(i).upper().replace(" ", "!! ")) for i in range(300)] + [(999, None)]
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(200)] + [(None, 1), (5000, None)], "doc_id long, quality int")
