@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 # Timestamps on the clean topic: ISO-8601 in UTC with milliseconds and a literal Z.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
+_MARKER = "_end_of_payload"
 _JSON_OPTIONS = {"timestampFormat": JSON_TIMESTAMP_FORMAT, "timeZone": "UTC"}
 
 
@@ -31,11 +32,15 @@ def _typed(value: Column, kind: T.DataType) -> Column:
 def _parse(value: Column, schema: T.StructType) -> Column:
     """Array of one struct, which is NULL unless the payload is one JSON object.
 
-    Read as the only element of a list, a payload followed by more text or by a second
-    object is malformed or too long, instead of being read up to its first closing brace."""
+    The payload is read as an element of a list, before a marker that holds its hash.  One that is followed by
+    more text or by a second object, or that closes the list itself, leaves the list
+    malformed, or the marker in another place than the second and last."""
     options = {"timeZone": "UTC", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    listed = F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")), T.ArrayType(_loose(schema)), options)
-    return F.transform(F.array(listed), lambda found: F.when(F.size(found) == 1, found[0]))
+    marked = T.StructType([*_loose(schema).fields, T.StructField(_MARKER, T.LongType())])
+    mark = F.xxhash64(value)
+    text = F.concat(F.lit("["), value.cast("string"), F.lit(f',{{"{_MARKER}":'), mark, F.lit("}]"))
+    listed = F.from_json(text, T.ArrayType(marked), options)
+    return F.transform(F.array(listed), lambda found: F.when((F.size(found) == 2) & (found[1][_MARKER] == mark), found[0]))
 
 
 def decoded_fields(df, value: Column, schema: T.StructType, keep=()):

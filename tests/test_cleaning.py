@@ -153,3 +153,13 @@ def test_reading_lateness(spark):
     assert (got["S"].readings, got["S"].max_lag_seconds, got["S"].later_than_allowance) == (2, 601.0, 1)
     assert got["S"].avg_lag_seconds == 600.5
     assert (got[None].readings, got[None].max_lag_seconds, got[None].later_than_allowance) == (1, -30.0, 0)
+
+
+def test_only_one_whole_object_is_decoded(spark):
+    """Payloads that close or continue the list which the decoder reads them in give all NULL."""
+    body = '{"data":{"city":"X"},"city":"X"}'
+    # Made-up broken payloads: text or objects after the first object, with and without a bracket.
+    broken = [body + "] junk", f"{body}],[{body}", body + "]", f"{body},{body}", body + ',{"_end_of_payload":1}]', body + ',{"_end_of_payload":1}],[1', f"[{body}]"]
+    messages = _messages(spark, [body, f" {body}\n", *broken])
+    for decode in (cleaning.flatten_feed, cleaning.decode_readings):
+        assert [r.city for r in decode(messages).orderBy("offset").collect()] == ["X", "X"] + [None] * len(broken)
