@@ -25,6 +25,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -44,51 +45,59 @@ VOCABULARY = "word_bpe_49k.json"
 END_TOKEN = 1
 BLOCK_IDS = 1 << 16
 LEVEL = 3
-KNOWN_BYTES = 1 << 26
+KNOWN_WORDS = 500_000
+MARK = b"\0"
 READ_IDS = 1 << 20
 
 TOKENS = "doc_id long, ids array<int>"
 STORED = "doc_id long, start long, ids array<int>"
 
 
-class WordIds:
-    """Token ids of texts in a vocabulary whose tokens never span white space.
+class WordIds(dict):
+    """Token ids of words, as bytes, in a vocabulary whose tokens never span white space.
 
-    Each distinct word is encoded once and remembered, until the words take ``KNOWN_BYTES``."""
+    Each distinct word is encoded once and remembered.  Beyond ``KNOWN_WORDS`` the later half is
+    forgotten: common words come early."""
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.forget()
+        self.mark = self.ids_of(MARK.decode())[0]
 
-    def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.held = 0
-        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+    def ids_of(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
 
     def learn(self, words: set[bytes]) -> None:
-        found = [self.tokenizer.encode(word.decode(), add_special_tokens=False).ids for word in words]
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.held += sum(map(len, words))
-        self.ids = np.concatenate([self.ids, *(np.array(x, np.int32) for x in found)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
+        """Encode ``words`` in one go, parted by a mark that none of them holds."""
+        alone = {word for word in words if MARK in word}
+        self.update((word, self.ids_of(word.decode()).tobytes()) for word in alone)
+        rest = list(words - alone)
+        ids = self.ids_of(b" ".join(x for word in rest for x in (word, MARK)).decode())
+        ends = np.flatnonzero(ids == self.mark) * 4
+        held = ids.tobytes()
+        self.update((word, held[a:b]) for word, a, b in zip(rest, [0, *(ends + 4).tolist()], ends.tolist()))
 
     def encode(self, text: str | None) -> np.ndarray:
+        """The ids of a whole text."""
         words = (text or "").encode().split()
-        if self.held > KNOWN_BYTES:
-            self.forget()
-        if new := {word for word in words if word not in self.known}:
+        if len(self) > KNOWN_WORDS:
+            for word in list(self)[KNOWN_WORDS // 2 :]:
+                del self[word]
+        if new := {word for word in words if word not in self}:
             self.learn(new)
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        sizes = self.ends[at + 1] - self.ends[at]
-        shift = self.ends[at] - np.cumsum(sizes) + sizes
-        return self.ids[np.repeat(shift, sizes) + np.arange(sizes.sum())]
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
+
+
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """One memory of words for each Python worker, kept from task to task."""
+    return WordIds(path)
 
 
 def tokenized(docs: DataFrame, vocabulary: str) -> DataFrame:
     """(doc_id, ids): the token ids of each text and an end token."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(vocabulary)
+        words = word_ids(vocabulary)
         for batch in batches:
             ids = [np.append(words.encode(text.as_py()), np.int32(END_TOKEN)) for text in batch["text"]]
             ends = np.cumsum([0, *map(len, ids)])
