@@ -4,13 +4,16 @@ Each function takes a session and the folder holding the tables (``site_days``,
 ``daily_raw``, ``landing_files``, ``feed_messages``, ``reading_messages``,
 ``feed_locations``, each stored as ``<name>.parquet``) and returns the job's result
 as a DataFrame.  Writing the result (Parquet table, report collection, topic) is
-left to the caller or to ``atmos.cli``."""
+left to the caller or to ``atmos.cli``.  Jobs that refresh stored tables and collections
+write them to a fresh folder under ``spark.checkpoint.dir`` and return what they stored."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from atmos.plans import cleaning, quality, reports
+from atmos.plans import cleaning, quality, refresh, reports
+from atmos.session import new_run_folder
+from atmos.sources.collections import write_collection
 from atmos.sources.files import read_table
 from atmos.sources.landing import parse_export_files
 
@@ -40,10 +43,13 @@ def clean_landed_exports(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_daily(parse_export_files(read_table(spark, folder, LANDING_FILES)))
 
 
+def _landed_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return parse_export_files(read_table(spark, folder, LANDING_BACKLOG), keep=("modificationTime", "line"))
+
+
 def merge_export_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """The daily table after a backlog of export files: corrected site-days replaced, new ones added."""
-    landed = parse_export_files(read_table(spark, folder, LANDING_BACKLOG), keep=("modificationTime", "line"))
-    return cleaning.merge_exports(_daily(spark, folder), landed)
+    return cleaning.merge_exports(_daily(spark, folder), _landed_backlog(spark, folder))
 
 
 def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,6 +127,32 @@ def site_days_with_row_id(spark: SparkSession, folder: str) -> DataFrame:
     return quality.with_row_id(_daily(spark, folder))
 
 
+# --- refreshes ------------------------------------------------------------------
+
+
+def _refreshed(spark: SparkSession, table: str, collections: str) -> DataFrame:
+    """The figures of the ten reports, made from a stored daily table and read back from their collections."""
+    daily = refresh.read_daily_table(spark, table).drop("year")
+    refresh.refresh_reports(daily, lambda name, report: write_collection(report, fmt="parquet", path=f"{collections}/{name}"))
+    return refresh.all_figures(lambda name: spark.read.parquet(f"{collections}/{name}"))
+
+
+def scheduled_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the raw export, make the ten reports from the stored clean table, replace their collections."""
+    run = new_run_folder(spark, "scheduled_report_refresh")
+    refresh.write_daily_table(clean_daily(spark, folder), f"{run}/daily")
+    return _refreshed(spark, f"{run}/daily", f"{run}/collections")
+
+
+def backlog_report_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported figures that change when a backlog of export files is merged into the stored daily table."""
+    run = new_run_folder(spark, "backlog_report_changes")
+    refresh.write_daily_table(_daily(spark, folder), f"{run}/daily")
+    old = _refreshed(spark, f"{run}/daily", f"{run}/collections-before")
+    refresh.update_daily_table(f"{run}/daily", _landed_backlog(spark, folder))
+    return refresh.changed_figures(old, _refreshed(spark, f"{run}/daily", f"{run}/collections"))
+
+
 # --- reports --------------------------------------------------------------------
 
 

@@ -46,17 +46,25 @@ def clean_daily(raw: DataFrame, keep=()) -> DataFrame:
     )
 
 
+# Where a landed row stands among all landed rows: by its file's time and path, then its line.
+LANDING_ORDER = ("modificationTime", "source_path", "line")
+
+
 def merge_exports(daily: DataFrame, landed: DataFrame) -> DataFrame:
-    """The daily table brought up to date with newly landed raw rows.
+    """The daily table brought up to date with newly landed raw rows, which are parsed from a
+    listing with its ``modificationTime`` and ``line`` kept."""
+    return merge_cleaned(daily, clean_daily(landed, keep=LANDING_ORDER))
+
+
+def merge_cleaned(daily: DataFrame, new: DataFrame) -> DataFrame:
+    """The daily table brought up to date with cleaned rows that carry their ``LANDING_ORDER``.
 
-    ``landed`` is parsed from a listing with its ``modificationTime`` and ``line`` kept.
-    The newest landed row of a site-day (latest file, then greatest path, then last
+    The newest of them for a site-day (latest file, then greatest path, then last
     line) replaces every daily row of that site-day, or is added if there is none.
     Rows with NULL in the site-day's columns match nothing: they are added, or stay."""
     site_day = ["state", "county", "site_num", "date"]
-    new = clean_daily(landed, keep=("modificationTime", "source_path", "line"))
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in site_day])
-    newest = F.max_by(F.struct(*daily.columns), F.struct("modificationTime", "source_path", "line"))
+    newest = F.max_by(F.struct(*daily.columns), F.struct(*LANDING_ORDER))
     corrected = new.where(complete).groupBy(*site_day).agg(newest.alias("row")).select("row.*")
     return (
         daily.join(corrected.select(*site_day), site_day, "left_anti")

@@ -1,7 +1,7 @@
 """Readers and writers.  Jobs never open files themselves; they receive DataFrames
 from these functions and hand results back to them."""
 
-from atmos.sources.collections import append_collection, write_collection
+from atmos.sources.collections import append_collection, append_once, write_batch, write_collection
 from atmos.sources.files import (
     normalize_header,
     read_csv,
@@ -21,6 +21,7 @@ from atmos.sources.topics import read_topic, read_topic_files, write_topic, writ
 
 __all__ = [
     "append_collection",
+    "append_once",
     "export_records",
     "normalize_header",
     "parse_export_files",
@@ -32,6 +33,7 @@ __all__ = [
     "read_table_stream",
     "read_topic",
     "read_topic_files",
+    "write_batch",
     "write_collection",
     "write_csv",
     "write_parquet",

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from atmos.plans.cleaning import decode_readings, encode_readings, flatten_feed
 from atmos.schemas import MESSAGE_SCHEMA, READING_SCHEMA
 from atmos.session import new_run_folder
+from atmos.sources.collections import append_once
 from atmos.sources.files import read_table, read_table_stream
 from atmos.sources.topics import read_topic_files
-from atmos.streaming import alerts
-from atmos.streaming.runner import drain, fan_out
+from atmos.streaming import alerts, incidents, monitoring
+from atmos.streaming.runner import drain, fan_out, finish, state_partitions
 from atmos.streaming.windows import mark_late, replay_per_message, windowed_mean
 
 READING_MESSAGES = "reading_messages"
@@ -100,10 +101,7 @@ def alert_fan_out(spark: SparkSession, folder: str) -> DataFrame:
         sink_root=f"{run}/alerts",
         trigger={"availableNow": True},
     )
-    for q in queries.values():
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+    finish(*queries.values())
     # Read one by one: only a collection read on its own is read by its commit log.
     collections = [spark.read.schema(tagged.schema).parquet(f"{run}/alerts/{rule}") for rule in alerts.RULES]
     return reduce(DataFrame.union, collections).select(*tagged.columns)
@@ -143,16 +141,20 @@ def late_readings_dropped(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _through_clean_topic(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, str]:
-    """Flatten the raw feed as a stream and publish it to a clean-topic stand-in;
-    return the clean topic read back as a stream."""
-    run = new_run_folder(spark, name)
+def _publish_feed(spark: SparkSession, folder: str, run: str) -> str:
+    """Flatten the raw feed as a stream and publish it to a clean-topic stand-in; returns its folder."""
     raw = read_table_stream(spark, folder, FEED_MESSAGES, MESSAGE_SCHEMA).withColumnRenamed(
         "timestamp", "log_time"
     )
     flat = flatten_feed(raw, keep=("partition", "offset", "log_time"))
     drain(publish_readings(flat), f"{run}/publish/checkpoint", "parquet", f"{run}/topic")
-    return decode_readings(read_topic_files(spark, f"{run}/topic"), keep=()), run
+    return f"{run}/topic"
+
+
+def _through_clean_topic(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, str]:
+    """The raw feed's readings as a stream from the clean topic, and the run's folder."""
+    run = new_run_folder(spark, name)
+    return decode_readings(read_topic_files(spark, _publish_feed(spark, folder, run)), keep=()), run
 
 
 def raw_feed_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,3 +171,22 @@ def raw_feed_windowed_aqi(spark: SparkSession, folder: str) -> DataFrame:
     windows = windowed_mean(readings)
     drain(windows, f"{run}/windows/checkpoint", "parquet", f"{run}/windows/out")
     return spark.read.schema(windows.schema).parquet(f"{run}/windows/out")
+
+
+def live_feed_monitoring(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole live side: the raw feed flattened and published, then four alerts and the windowed
+    average fed from the clean topic, each into its own collection."""
+    run = new_run_folder(spark, "live_feed_monitoring")
+    topic = _publish_feed(spark, folder, run)
+    cores = spark.sparkContext.defaultParallelism
+    finish(*monitoring.monitor(spark, topic, f"{run}/checkpoints", f"{run}/collections", trigger={"availableNow": True}, partitions=cores).values())
+    return monitoring.collected(spark, f"{run}/collections")
+
+
+def alert_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts as incidents: one row per place and rule from the first alerting reading until the all-clear."""
+    run = new_run_folder(spark, "alert_incidents")
+    found = incidents.alert_incidents(readings_stream(spark, folder))
+    with state_partitions(spark, spark.sparkContext.defaultParallelism):
+        finish(append_once(found, f"{run}/checkpoint", f"{run}/incidents", {"availableNow": True}))
+    return spark.read.schema(found.schema).parquet(f"{run}/incidents/batch=*")

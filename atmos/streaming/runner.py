@@ -7,10 +7,37 @@ storage every node reaches (see ``atmos.session.checkpoint_root``)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Queries started inside keep their state in so many partitions (None: the session's own number).
+
+    A query keeps the number of its first start.  Each partition is written at every trigger,
+    so state of a few thousand keys is faster in a few of them."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    if partitions:
+        spark.conf.set(key, partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def finish(*queries: StreamingQuery) -> None:
+    """Wait until queries that process what is available have ended; the first failure is raised."""
+    for query in queries:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+
+
 def start(
     df: DataFrame,
     checkpoint: str,
@@ -44,9 +71,7 @@ def start(
 def drain(df: DataFrame, checkpoint: str, fmt: str = "parquet", path: str | None = None, **kw) -> StreamingQuery:
     """Process everything available now (respecting per-trigger limits), then stop."""
     q = start(df, checkpoint, fmt, path, trigger={"availableNow": True}, **kw)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    finish(q)
     return q
 
 
