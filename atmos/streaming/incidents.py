@@ -49,7 +49,7 @@ def in_time_order(values: DataFrame, by: list[str], step: Step, row: str) -> Dat
                 found.append((*key, *given))
         expiry = int(memory[0]) + EXPIRY_DAYS * DAY if len(memory) else 0
         if held or expiry > watermark:
-            state.update((list(held), list(held.values()), list(memory)))
+            state.update(([*map(int, held)], [*map(float, held.values())], [*map(float, memory)]))
             state.setTimeoutTimestamp(int(min([*held, expiry] if expiry > watermark else held)) // 1000 + 1)
         elif state.exists:
             state.remove()
