@@ -8,7 +8,8 @@ ones several times faster, except where a text holds an added token such as
 Only documents longer than a sequence are cut: into full sequences, after a first piece
 that holds the remainder.
 
-Sequences are planned on the histogram of piece lengths, which has at most one entry per
+Full pieces are sequences by themselves and stay where they are.  For the others, sequences
+are planned on the histogram of piece lengths, which has at most one entry per
 possible length however many documents there are.  For each sequence a subset-sum over
 the lengths still available, kept as the bits of one integer, finds the combination that
 leaves the least room; it is used as often as the counts allow, then removed.  Pieces are
@@ -41,7 +42,7 @@ from atmos.llm.frames import documents, written
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
 VOCABULARY = "byte_bpe_50k.tiktoken"
-ROWS_PER_GROUP = 100_000
+ROWS_PER_GROUP = 25_000
 
 # How the vocabulary's texts are split before merging, as published with it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -165,7 +166,11 @@ def numbered(pieces: DataFrame) -> DataFrame:
 
 
 def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """``pieces`` with the sequence and the offset in it where each is placed."""
+    """``pieces`` with the sequence and the offset in it where each is placed.
+
+    Sequences of one full piece have negative numbers."""
+    full = pieces.where(F.col("length") == size).select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    pieces = pieces.where(F.col("length") < size)
     places = plan({r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}, size)
     stride = int(places["first"].max()) + 1 if len(places) else 1
     keys = (places["length"] * stride + places["first"]).to_numpy()
@@ -176,7 +181,7 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
         return pd.DataFrame({"sequence_id": row["sequence"] + index // row["each"], "offset": row["offset"] + index % row["each"] * length})
 
     where = F.pandas_udf(locate, "sequence_id long, offset long")
-    return numbered(pieces).withColumn("at", where("length", "number")).select(*pieces.columns, "at.sequence_id", "at.offset")
+    return full.union(numbered(pieces).withColumn("at", where("length", "number")).select(*pieces.columns, "at.sequence_id", "at.offset"))
 
 
 @F.pandas_udf(T.LongType())
