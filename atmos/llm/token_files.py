@@ -23,6 +23,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -47,6 +48,7 @@ BLOCK_IDS = 1 << 16
 LEVEL = 3
 KNOWN_WORDS = 500_000
 MARK = b"\0"
+CLOSING = b".,;:!?"
 READ_IDS = 1 << 20
 
 TOKENS = "doc_id long, ids array<int>"
@@ -61,20 +63,44 @@ class WordIds(dict):
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.mark = self.ids_of(MARK.decode())[0]
 
     def ids_of(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
 
+    def plain(self, word: bytes) -> bytes:
+        """The ids of a word of ASCII letters only, which the vocabulary lowers and otherwise takes as it is."""
+        ids = self.get(word)
+        if ids is None:
+            ids = self[word] = array("i", [token.id for token in self.model.tokenize(word.decode().lower())]).tobytes()
+        return ids
+
     def learn(self, words: set[bytes]) -> None:
-        """Encode ``words`` in one go, parted by a mark that none of them holds."""
-        alone = {word for word in words if MARK in word}
-        self.update((word, self.ids_of(word.decode()).tobytes()) for word in alone)
-        rest = list(words - alone)
-        ids = self.ids_of(b" ".join(x for word in rest for x in (word, MARK)).decode())
+        """Encode ``words``: those of plain letters, with closing marks or not, by themselves, all others in one text."""
+        others = []
+        for word in words:
+            bare = word.rstrip(CLOSING)
+            if not bare.isalpha():
+                others.append(word)
+            elif bare == word:
+                self.plain(word)
+            else:  # marks after a letter are tokens of their own
+                self[word] = self.plain(bare) + self.closing(word[len(bare) :])
+        self.learn_together([word for word in others if MARK not in word])
+        self.update((word, self.ids_of(word.decode()).tobytes()) for word in others if MARK in word)
+
+    def closing(self, marks: bytes) -> bytes:
+        if marks not in self:
+            self[marks] = self.ids_of(marks.decode()).tobytes()
+        return self[marks]
+
+    def learn_together(self, words: list[bytes]) -> None:
+        """Encode ``words`` as one text, parted by a mark that none of them holds."""
+        ids = self.ids_of(b" ".join(x for word in words for x in (word, MARK)).decode())
         ends = np.flatnonzero(ids == self.mark) * 4
         held = ids.tobytes()
-        self.update((word, held[a:b]) for word, a, b in zip(rest, [0, *(ends + 4).tolist()], ends.tolist()))
+        self.update((word, held[a:b]) for word, a, b in zip(words, [0, *(ends + 4).tolist()], ends.tolist()))
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a whole text."""

@@ -59,5 +59,5 @@ def test_no_documents(spark):
 def test_a_full_memory_of_words_starts_again(monkeypatch):
     monkeypatch.setattr(token_files, "KNOWN_WORDS", 2)
     words = token_files.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY))
-    texts = ["red green blue", "green yellow", "", "red", "\0 re\0d \0\0 red"]
+    texts = ["red green blue", "green yellow", "", "red", "\0 re\0d \0\0 red", "Red, GREEN?! blue's 'tis $, ete. été, Été,"]
     assert [words.encode(t).tolist() for t in texts] == [words.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
