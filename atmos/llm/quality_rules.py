@@ -24,8 +24,21 @@ WINDOW_WORDS = 8
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
-# Least bytes of a text or chunk, then the lowest and highest share it may compress to.
-BANDS = ((0, 0.0, 9.0), (128, 0.35, 1.0), (512, 0.3, 0.85), (2048, 0.25, 0.75))
+# Least bytes of a text or chunk, then the lowest and highest share it may compress to.  Longer
+# prose shrinks further, so the lowest share falls with length; each stands just below what
+# well-written texts of that length reach.
+BANDS = (
+    (0, 0.0, 9.0),
+    (128, 0.55, 1.0),
+    (256, 0.53, 1.0),
+    (512, 0.49, 0.85),
+    (1024, 0.465, 0.85),
+    (2048, 0.445, 0.75),
+    (4096, 0.425, 0.75),
+    (8192, 0.41, 0.75),
+    (16384, 0.39, 0.75),
+    (65536, 0.35, 0.75),
+)
 CHUNK_BYTES = 4096
 MAX_ODD_CHUNKS = 0.25
 
