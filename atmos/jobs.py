@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from atmos.plans import cleaning, quality, refresh, reports
+from atmos.plans import cleaning, quality, refresh, reports, standards, weather
 from atmos.session import new_run_folder
 from atmos.sources.collections import write_collection
 from atmos.sources.files import read_table
@@ -311,3 +311,13 @@ def reading_lateness(spark: SparkSession, folder: str) -> DataFrame:
 def standard_exceedances(spark: SparkSession, folder: str) -> DataFrame:
     """Site-days per state and year above each pollutant's 1-hour standard."""
     return reports.standard_exceedances(_daily(spark, folder))
+
+
+def site_design_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Each site's three-year design values for NO2 and SO2 against the US 1-hour standards."""
+    return standards.site_design_values(_daily(spark, folder))
+
+
+def weather_effect_on_aqi(spark: SparkSession, folder: str) -> DataFrame:
+    """How live AQI changes with temperature, humidity, air pressure and wind together, per state."""
+    return weather.weather_effect_on_aqi(decode_readings(spark, folder))

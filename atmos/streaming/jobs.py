@@ -22,7 +22,7 @@ from atmos.session import new_run_folder
 from atmos.sources.collections import append_once
 from atmos.sources.files import read_table, read_table_stream
 from atmos.sources.topics import read_topic_files
-from atmos.streaming import alerts, incidents, monitoring
+from atmos.streaming import alerts, history, incidents, monitoring
 from atmos.streaming.runner import drain, fan_out, finish, state_partitions
 from atmos.streaming.windows import mark_late, replay_per_message, windowed_mean
 
@@ -190,3 +190,21 @@ def alert_incidents(spark: SparkSession, folder: str) -> DataFrame:
     with state_partitions(spark, spark.sparkContext.defaultParallelism):
         finish(append_once(found, f"{run}/checkpoint", f"{run}/incidents", {"availableNow": True}))
     return spark.read.schema(found.schema).parquet(f"{run}/incidents/batch=*")
+
+
+def live_daily_history(spark: SparkSession, folder: str) -> DataFrame:
+    """AQI per place and day of the live feed, from a store that holds every reading once."""
+    run = new_run_folder(spark, "live_daily_history")
+    feed = read_table_stream(spark, folder, FEED_MESSAGES, MESSAGE_SCHEMA)
+    finish(history.keep_history(feed, f"{run}/readings", f"{run}/set-aside", f"{run}/checkpoint", {"availableNow": True}))
+    return history.daily_summary(spark, f"{run}/readings")
+
+
+def live_aqi_against_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each live state average beside what the state's monitoring sites recorded in that month over the years."""
+    run = new_run_folder(spark, "live_aqi_against_history")
+    history.usual_aqi(read_table(spark, folder, "site_days")).write.parquet(f"{run}/usual")
+    found = history.against_history(windowed_mean(readings_stream(spark, folder)), spark.read.parquet(f"{run}/usual"))
+    with state_partitions(spark, spark.sparkContext.defaultParallelism):
+        finish(append_once(found, f"{run}/checkpoint", f"{run}/windows", {"availableNow": True}))
+    return spark.read.schema(found.schema).parquet(f"{run}/windows/batch=*")

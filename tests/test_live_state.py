@@ -118,3 +118,31 @@ def test_landing_reaches_every_folder_and_keeps_an_audit(spark, scratch_dir):
     assert spark.read.parquet(raw).count() == 6
     drained = drain(landing_stream(spark, landing).select("path"), os.path.join(scratch_dir, "ck2"), "parquet", os.path.join(scratch_dir, "paths"))
     assert drained.exception() is None and spark.read.parquet(os.path.join(scratch_dir, "paths")).count() == 4
+
+
+def test_history_stores_each_reading_once(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from atmos.streaming import history
+
+    def poll(minute, aqi, city="C"):
+        # Made-up poll responses of the live feed.
+        reading = json.loads(_reading(minute))
+        return json.dumps({"data": {"city": city, "state": None, "current": {"pollution": {"ts": reading["timestamp"], "aqius": aqi}}}})
+
+    topic, store, aside, ck = (os.path.join(scratch_dir, x) for x in ("topic", "store", "aside", "ck"))
+    _write_files(topic, [[poll(0, 5), poll(70, 9), "{broken"], [poll(0, 7), poll(70, 9), poll(-660, 4), poll(130, 9), poll(1, None)]])
+    for _ in range(2):
+        finish(history.keep_history(read_topic_files(spark, topic, max_files_per_trigger=1), store, aside, ck, ONCE))
+        last = os.path.join(ck, "commits", "1")
+        if os.path.exists(last):  # as if the run had failed after writing its last batch
+            os.remove(last)
+            os.remove(os.path.join(ck, "commits", ".1.crc"))
+    got = history.daily_summary(spark, store).orderBy("date").collect()
+    assert [tuple(r)[2:] for r in got] == [(dt.date(2023, 12, 31), 1, 4.0, 4, 23), (dt.date(2024, 1, 1), 3, 25 / 3, 9, 11)]
+    assert sorted(r["offset"] for r in spark.read.parquet(aside).collect()) == [2, 7]
+    usual = spark.createDataFrame([("S", 1, 4, 25.0, [(10.0, 3), (70.0, 1)])], "state string, month int, history_days long, normal_aqi double, counts array<struct<aqi:double,n:long>>")
+    windows = spark.createDataFrame([("S", 70.0), ("S", None), ("T", 5.0)], "state string, avg_aqi double").select(
+        F.lit(dt.datetime(2024, 1, 1)).alias("window_start"), F.lit(dt.datetime(2024, 1, 1, 0, 10)).alias("window_end"), "state", "avg_aqi"
+    )
+    assert {tuple(r)[2:] for r in history.against_history(windows, usual).collect()} == {("S", 70.0, 4, 25.0, 0.75), ("S", None, 4, 25.0, None), ("T", 5.0, 0, None, None)}
