@@ -6,6 +6,9 @@
     python -m atmos run sites_per_state --tables /data/tables --format mongodb \\
         --option connection.uri=mongodb://host --option database=air --option collection=sites_per_state
     python -m atmos clean --raw-csv /data/raw --out /data/tables/site_days.parquet
+    python -m atmos clean --raw-csv /data/raw --out /data/daily --by-year
+    python -m atmos update --landing /data/landing --table /data/daily
+    python -m atmos refresh --table /data/daily --collections /data/reports
     python -m atmos land --landing /data/landing --raw-zone /data/raw --checkpoint /shared/ckpt/land
     python -m atmos land --landing /data/landing --clean-table /data/tables/site_days.parquet --checkpoint ...
     python -m atmos flatten --servers broker:9092 --source feed.raw --target feed.clean --checkpoint /shared/ckpt/flat
@@ -23,10 +26,12 @@ import inspect
 
 
 from atmos import jobs
+from atmos.plans import refresh
 from atmos.plans.cleaning import clean_daily, decode_readings, encode_readings, flatten_feed
 from atmos.session import build_session
 from atmos.sources.collections import write_collection
 from atmos.sources.files import read_csv, write_parquet
+from atmos.sources.landing import parse_export_files, read_landing_listing
 from atmos.sources.topics import read_topic, read_topic_files, write_topic, write_topic_files
 from atmos.streaming import alerts
 from atmos.streaming import jobs as stream_jobs
@@ -95,6 +100,15 @@ def main(argv=None) -> None:
     clean = sub.add_parser("clean", help="raw-zone CSV export to the clean daily Parquet table")
     clean.add_argument("--raw-csv", required=True)
     clean.add_argument("--out", required=True)
+    clean.add_argument("--by-year", action="store_true", help="one partition for each year, as update needs")
+
+    update = sub.add_parser("update", help="merge landed export files into a daily table stored by year")
+    update.add_argument("--landing", required=True)
+    update.add_argument("--table", required=True)
+
+    renew = sub.add_parser("refresh", help="make the ten reports from a stored daily table and replace their collections")
+    renew.add_argument("--table", required=True)
+    renew.add_argument("--collections", required=True, help="folder with a collection for each report")
 
     land = sub.add_parser("land", help="land export files from a landing folder into the raw zone")
     land.add_argument("--landing", required=True)
@@ -134,7 +148,15 @@ def main(argv=None) -> None:
             options["path"] = args.out
         write_collection(result, fmt=args.format, **options)
     elif args.command == "clean":
-        write_parquet(clean_daily(read_csv(spark, args.raw_csv)), args.out)
+        write = refresh.write_daily_table if args.by_year else write_parquet
+        write(clean_daily(read_csv(spark, args.raw_csv)), args.out)
+    elif args.command == "update":
+        landed = parse_export_files(read_landing_listing(spark, args.landing), keep=("modificationTime", "line"))
+        years = refresh.update_daily_table(args.table, landed)
+        print("years rewritten:", *years)
+    elif args.command == "refresh":
+        daily = refresh.read_daily_table(spark, args.table).drop("year")
+        refresh.refresh_reports(daily, lambda name, report: write_collection(report, fmt="parquet", path=f"{args.collections}/{name}"))
     elif args.command == "land":
         trigger = {"availableNow": True} if args.once else None
         files = landing_stream(spark, args.landing, args.files_per_trigger)

@@ -61,3 +61,22 @@ def test_consume_one_message_per_trigger_reports_drops(spark, scratch_dir, capsy
     only_got, only_expected = multiset_diff(got, expected)
     assert not only_got and not only_expected
     assert "rows dropped by the watermark" in capsys.readouterr().out
+
+
+def test_update_and_refresh_a_stored_daily_table(spark, small_tables, scratch_dir, capsys):
+    from atmos.schemas import EXPORT_HEADER
+
+    raw, table, landing, reports = (os.path.join(scratch_dir, x) for x in ("raw", "daily", "landing", "reports"))
+    write_csv(read_table(spark, small_tables, "daily_raw"), raw)
+    main(["clean", "--raw-csv", raw, "--out", table, "--by-year"])
+    os.makedirs(os.path.join(landing, "_arch"))
+    values = ["1", "1", "7", "Road", "New State", "C", "X", "2031-05-06"] + ["unit", "1", "2", "3", "4"] * 4
+    with open(os.path.join(landing, "_arch", "late.csv"), "w", encoding="utf-8") as file:
+        file.write(",".join(EXPORT_HEADER) + "\n" + ",".join(values) + "\n")
+    main(["update", "--landing", landing, "--table", table])
+    assert "years rewritten: 2031" in capsys.readouterr().out
+    for _ in range(2):
+        main(["refresh", "--table", table, "--collections", reports])
+    sites = spark.read.parquet(os.path.join(reports, "sites_per_state"))
+    assert sites.where("state = 'New State'").first()["unique_sites"] == 1
+    assert sites.count() == sites.select("state").distinct().count() > 1
