@@ -3,8 +3,7 @@
 Each source gets a share of the mix by its weight, at most ``max_epochs`` times its own
 size; what exceeds that is shared again among the others by weight.  The mix is counted
 in blocks of ``block_words``.  Blocks go to sources, and then to the shards of a source,
-by highest quotients: votes divided by 1, 3, 5, ..., with every holder kept between the
-floor and the ceiling of its exact share.  Shards are drawn by a seeded hash, so each
+by highest quotients: votes divided by 1, 3, 5, ...  Shards are drawn by a seeded hash, so each
 selects its blocks alone: its documents stand in seeded order and the first blocks are
 taken, all of them again for a second epoch.
 
@@ -59,19 +58,28 @@ def targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float
 
 
 def apportion(rows: DataFrame, votes: str, seats: Column, by: list[str], tie: list[Column]) -> DataFrame:
-    """Add ``quota``: whole ``seats`` shared by ``votes`` within ``by``, by highest quotients.
+    """Add ``quota``: whole ``seats`` shared by ``votes`` within ``by``, each to the highest quotient
+    votes / (2 * seats held + 1) left.
 
-    Each row starts at the floor of its exact share, and the seats left go to the highest
-    next quotients votes / (2 * quota + 1), one each."""
+    With n holders, a divisor that shares out half a seat each too few gives everyone seats
+    that are certain, and half a seat each too many names all that can still be won.  So about
+    two quotients a holder are compared, however many seats there are."""
     group = Window.partitionBy(*by)
-    exact = F.when(F.sum(votes).over(group) > 0, F.col("seats") * F.col(votes) / F.sum(votes).over(group)).otherwise(0.0)
+    half = F.count_if(F.col(votes) > 0).over(group) / 2
+    per_seat = F.when(F.col(votes) > 0, F.col(votes) / F.sum(votes).over(group)).otherwise(0.0)
+    share = lambda seats: (F.greatest(seats, F.lit(0.0)) * F.col("per_seat")).cast("double")
+    # Half a seat more to either side than rounding asks for, against errors of the division.
+    bounds = rows.withColumns({"seats": seats, "half": half, "per_seat": per_seat}).withColumns({
+        "sure": F.greatest(F.floor(share(F.col("seats") - F.col("half")) - 0.5), F.lit(0)),
+        "most": F.ceil(share(F.col("seats") + F.col("half")) + 0.5),
+    })
+    quotient = F.col(votes) / (2 * F.col("held") + 1)
     return (
-        rows.withColumn("seats", seats)
-        .withColumn("floor", F.floor(exact + 1e-9))
-        .withColumn("left", F.col("seats") - F.sum("floor").over(group))
-        .withColumn("turn", F.row_number().over(group.orderBy((F.col(votes) / (2 * F.col("floor") + 1)).desc(), *tie)))
-        .withColumn("quota", F.col("floor") + ((F.col("turn") <= F.col("left")) & (F.col(votes) > 0)).cast("long"))
-        .drop("seats", "floor", "left", "turn")
+        bounds.withColumn("left", F.col("seats") - F.sum("sure").over(group))
+        .withColumn("held", F.explode(F.sequence("sure", "most")))
+        .withColumn("turn", F.row_number().over(group.orderBy(quotient.desc(), *tie, "held")))
+        .groupBy(*rows.columns)
+        .agg((F.min("sure") + F.count_if((F.col("turn") <= F.col("left")) & (F.col(votes) > 0))).alias("quota"))
     )
 
 
