@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from atmos.plans import cleaning, quality, refresh, reports, standards, weather
+from atmos.plans import cleaning, forecast, quality, recovery, refresh, reports, standards, weather
 from atmos.session import new_run_folder
 from atmos.sources.collections import write_collection
 from atmos.sources.files import read_table
@@ -72,6 +72,11 @@ def dropped_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.missing_measures(read_table(spark, folder, DAILY_RAW))
 
 
+def recover_missing_aqi(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw daily rows dropped only for a missing AQI, with the AQI that like concentrations were given."""
+    return recovery.recover_missing_aqi(read_table(spark, folder, DAILY_RAW))
+
+
 # --- data quality ---------------------------------------------------------------
 
 
@@ -321,3 +326,8 @@ def site_design_values(spark: SparkSession, folder: str) -> DataFrame:
 def weather_effect_on_aqi(spark: SparkSession, folder: str) -> DataFrame:
     """How live AQI changes with temperature, humidity, air pressure and wind together, per state."""
     return weather.weather_effect_on_aqi(decode_readings(spark, folder))
+
+
+def no2_aqi_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each site's NO2 AQI on the days of the latest year, forecast from the days before."""
+    return forecast.forecast_latest_year(_daily(spark, folder))

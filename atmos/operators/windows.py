@@ -73,6 +73,27 @@ def rolling_stddev(df: DataFrame, by, order, cols, rows: int = 30, names=None, r
     return out.filter("_home").drop("_home")
 
 
+def nearest_known(df: DataFrame, order: str, value: str, ranges: int = 32) -> DataFrame:
+    """``df``, whose ``order`` is never NULL or repeated, with each NULL ``value`` taken from the
+    largest smaller ``order`` that has one, else from the smallest larger one.
+
+    The rows are dealt to ``ranges`` of the order, so no task sorts them all.  The first and
+    last known value of each range are copied to the ranges before and after it."""
+    dealt = df.repartitionByRange(ranges, order).withColumn("_range", F.spark_partition_id())
+    known = F.when(F.col(value).isNotNull(), F.col(order))
+    in_range = Window.partitionBy("_range")
+    reach = F.sequence(
+        F.when(F.col(order) == F.min(known).over(in_range), 0).otherwise(F.col("_range")),
+        F.when(F.col(order) == F.max(known).over(in_range), ranges - 1).otherwise(F.col("_range")),
+    )
+    spread = dealt.withColumn("_reach", reach).withColumn("_to", F.explode("_reach"))
+    sorted_range = Window.partitionBy("_to").orderBy(order)
+    below = F.last(value, ignorenulls=True).over(sorted_range.rowsBetween(Window.unboundedPreceding, 0))
+    above = F.first(value, ignorenulls=True).over(sorted_range.rowsBetween(0, Window.unboundedFollowing))
+    filled = spread.withColumn("_filled", F.coalesce(below, above)).where(F.col("_to") == F.col("_range"))
+    return filled.select(*[F.col("_filled").alias(c) if c == value else F.col(c) for c in df.columns])
+
+
 def top_k(df: DataFrame, col: str, k: int, tiebreak=()) -> DataFrame:
     """The ``k`` rows with the largest ``col`` (NaN first, NULL last), ties broken by
     ``tiebreak`` ascending.  Spark plans a per-partition top-k followed by a merge

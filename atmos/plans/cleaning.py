@@ -37,8 +37,12 @@ def clean_daily(raw: DataFrame, keep=()) -> DataFrame:
     copied exactly; ``date_local`` becomes a date only when it is exactly
     ``yyyy-MM-dd`` and a real day; measures become doubles (``NaN`` stays NaN).
     Repeated rows are kept."""
-    kept = raw.dropna(how="any", subset=list(RAW_MEASURE_COLUMNS))
-    return kept.select(
+    return typed_daily(raw.dropna(how="any", subset=list(RAW_MEASURE_COLUMNS)), keep)
+
+
+def typed_daily(raw: DataFrame, keep=()) -> DataFrame:
+    """Every raw export row with the daily table's columns and types, after the columns to ``keep``."""
+    return raw.select(
         *keep,
         *[F.col(c) for c in LOCATION_COLUMNS],
         parse_date("date_local").alias("date"),
