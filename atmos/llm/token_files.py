@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 import uuid
 from array import array
 from collections.abc import Iterator
@@ -37,6 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from atmos.llm.frames import documents
 from atmos.llm.packing import checksum
@@ -46,9 +48,10 @@ VOCABULARY = "word_bpe_49k.json"
 END_TOKEN = 1
 BLOCK_IDS = 1 << 16
 LEVEL = 3
-KNOWN_WORDS = 500_000
-MARK = b"\0"
-CLOSING = b".,;:!?"
+KNOWN_WORDS = 1_000_000
+# An apostrophe can belong to the letters after it, so it closes nothing.
+CLOSING = string.punctuation.replace("'", "")
+LAST_LATIN = "\xff"
 READ_IDS = 1 << 20
 
 TOKENS = "doc_id long, ids array<int>"
@@ -64,53 +67,28 @@ class WordIds(dict):
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.mark = self.ids_of(MARK.decode())[0]
-
-    def ids_of(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
-
-    def plain(self, word: bytes) -> bytes:
-        """The ids of a word of ASCII letters only, which the vocabulary lowers and otherwise takes as it is."""
-        ids = self.get(word)
-        if ids is None:
-            ids = self[word] = array("i", [token.id for token in self.model.tokenize(word.decode().lower())]).tobytes()
-        return ids
-
-    def learn(self, words: set[bytes]) -> None:
-        """Encode ``words``: those of plain letters, with closing marks or not, by themselves, all others in one text."""
-        others = []
-        for word in words:
-            bare = word.rstrip(CLOSING)
-            if not bare.isalpha():
-                others.append(word)
-            elif bare == word:
-                self.plain(word)
-            else:  # marks after a letter are tokens of their own
-                self[word] = self.plain(bare) + self.closing(word[len(bare) :])
-        self.learn_together([word for word in others if MARK not in word])
-        self.update((word, self.ids_of(word.decode()).tobytes()) for word in others if MARK in word)
-
-    def closing(self, marks: bytes) -> bytes:
-        if marks not in self:
-            self[marks] = self.ids_of(marks.decode()).tobytes()
-        return self[marks]
-
-    def learn_together(self, words: list[bytes]) -> None:
-        """Encode ``words`` as one text, parted by a mark that none of them holds."""
-        ids = self.ids_of(b" ".join(x for word in words for x in (word, MARK)).decode())
-        ends = np.flatnonzero(ids == self.mark) * 4
-        held = ids.tobytes()
-        self.update((word, held[a:b]) for word, a, b in zip(words, [0, *(ends + 4).tolist()], ends.tolist()))
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {i: spell(chr(i))[0][0] for i in range(128, ord(LAST_LATIN) + 1)}
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        bare = text.rstrip(CLOSING)
+        if not bare.isalpha() or max(bare) > LAST_LATIN:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        elif marks := len(text) - len(bare):  # marks after a letter are tokens of their own
+            self[word] = both = self[word[:-marks]] + self[word[-marks:]]
+            return both
+        else:  # the vocabulary lowers Latin letters and spells them by their bytes
+            ids = [token.id for token in self.model.tokenize(text.lower().translate(self.spelling))]
+        self[word] = held = array("i", ids).tobytes()
+        return held
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a whole text."""
-        words = (text or "").encode().split()
         if len(self) > KNOWN_WORDS:
             for word in list(self)[KNOWN_WORDS // 2 :]:
                 del self[word]
-        if new := {word for word in words if word not in self}:
-            self.learn(new)
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, (text or "").encode().split())), np.int32)
 
 
 @lru_cache(maxsize=1)

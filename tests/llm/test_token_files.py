@@ -61,3 +61,15 @@ def test_a_full_memory_of_words_starts_again(monkeypatch):
     words = token_files.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY))
     texts = ["red green blue", "green yellow", "", "red", "\0 re\0d \0\0 red", "Red, GREEN?! blue's 'tis $, ete. été, Été,"]
     assert [words.encode(t).tolist() for t in texts] == [words.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_single_words_equal_the_vocabulary():
+    """Made-up words of all Latin letters, marks and digits, composed or not."""
+    words = token_files.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY))
+    rnd = np.random.default_rng(6)
+    signs = [chr(i) for i in [*range(1, 0x180), 0x301, 0x3A3, 0x3C2, 0x2019, 0x4E00]]
+    letters = [c for c in signs if c.isalpha() and c <= "\xff"]
+    texts = ["".join(rnd.choice(letters, rnd.integers(1, 9))) + "".join(rnd.choice(list("!.,&%$*#|<>()'\"-_"), rnd.integers(0, 3))) for _ in range(3000)]
+    texts += ["".join(rnd.choice(signs, rnd.integers(1, 6))) for _ in range(3000)] + ["a<|endoftext|>", "<|endoftext|>.", "don't", "x's.", *signs]
+    for text in texts:
+        assert words.encode(text).tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
