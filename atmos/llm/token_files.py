@@ -48,7 +48,7 @@ VOCABULARY = "word_bpe_49k.json"
 END_TOKEN = 1
 BLOCK_IDS = 1 << 16
 LEVEL = 3
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 400_000
 # An apostrophe can belong to the letters after it, so it closes nothing.
 CLOSING = string.punctuation.replace("'", "")
 LAST_LATIN = "\xff"
