@@ -87,10 +87,12 @@ def fingerprint_links(prints: DataFrame, radius: int = MAX_BITS) -> DataFrame:
         "bits", F.explode(F.array(*[F.struct(F.lit(i).alias("n"), F.col("bits").bitwiseAND(F.lit(m)).alias("kept")) for i, m in enumerate(covering_masks(radius))])).alias("entry")
     )
     shared = entries.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1").select("entry", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    # Spark takes the entries to be as small as the fingerprints they are made of, and would
+    # broadcast them; the hint keeps them on the executors.
     # A crowded entry is cut into blocks of fingerprints; every two blocks meet in one list.
     own = F.pmod(F.xxhash64("bits"), F.col("blocks")).cast("int")
     met = (
-        entries.join(shared, "entry")
+        entries.join(shared.hint("merge"), "entry")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .groupBy("entry", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from atmos.llm import components, fingerprints, line_dedup, mixing, packing, quality_classifier, quality_rules, repeated_strings, secret_scan, simhash, token_rollup
+from atmos.llm import components, fingerprints, frames, line_dedup, mixing, packing, quality_classifier, quality_rules, repeated_strings, secret_scan, simhash, token_rollup
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, hash int, n int"
 WORDS = "oak elm ash fir yew box bay fig nut pod sap bud leaf root bark twig seed stem vine moss".split()
@@ -104,6 +104,13 @@ def test_covering_masks_leave_no_pair_out():
         assert any(difference & m == 0 for m in masks)
 
 
+def test_table_entries_are_not_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    prints = frames.written(spark.range(1000).select(F.xxhash64("id").alias("bits")), "fingerprints")
+    plan = simhash.fingerprint_links(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     got = dict(components.components(links).collect())
