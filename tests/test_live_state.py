@@ -120,6 +120,22 @@ def test_landing_reaches_every_folder_and_keeps_an_audit(spark, scratch_dir):
     assert drained.exception() is None and spark.read.parquet(os.path.join(scratch_dir, "paths")).count() == 4
 
 
+def test_landing_takes_three_jobs_a_trigger(spark, scratch_dir):
+    from atmos.schemas import EXPORT_HEADER
+
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    for i in range(4):
+        with open(os.path.join(landing, f"{i}.csv"), "w", encoding="utf-8") as file:
+            file.write("\n".join([",".join(EXPORT_HEADER)] + ["1" + "," * 27] * i))
+    queue = landing_stream(spark, landing, files_per_trigger=2).select("path", "modificationTime")
+    query = land_audited(queue, lambda paths: spark.read.format("binaryFile").load(paths), *(os.path.join(scratch_dir, x) for x in ("raw", "audit", "ck")), ONCE)
+    finish(query)
+    # The names are read, the rows written and counted, and the audit written.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) == 3 * 2
+    assert sorted(r["rows"] for r in spark.read.parquet(os.path.join(scratch_dir, "audit")).collect()) == [0, 1, 2, 3]
+
+
 def test_history_stores_each_reading_once(spark, scratch_dir):
     from pyspark.sql import functions as F
 
