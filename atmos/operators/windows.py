@@ -23,7 +23,8 @@ def sequence_number(df: DataFrame, by, order, name: str = "seq") -> DataFrame:
     * the row's rank among rows sharing that key, a window over (group, key).
 
     The join and the second window share one hash partitioning on a struct key
-    (struct equality treats NULL fields as equal), so no extra exchange is added.
+    (struct equality treats NULL fields as equal), so no extra exchange is added.  The hint
+    keeps Spark from broadcasting the rows, whose size it underrates after a parse.
     Rows that tie on every column of ``order`` get distinct, interchangeable
     positions."""
     by, order = list(by), list(order)
@@ -38,7 +39,7 @@ def sequence_number(df: DataFrame, by, order, name: str = "seq") -> DataFrame:
         F.struct(*by, first).alias("_gk"),
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"),
     )
-    keyed = df.withColumn("_gk", F.struct(*by, first)).join(base, "_gk")
+    keyed = df.withColumn("_gk", F.struct(*by, first)).join(base.hint("merge"), "_gk")
     within = Window.partitionBy("_gk").orderBy(*[_asc(c) for c in rest] or [F.lit(1)])
     return keyed.withColumn(
         name, (F.col("_base") + F.row_number().over(within) - 1).cast("long")
