@@ -141,7 +141,7 @@ def watermark_per_message(
     )
     within = both.withColumn("_run", F.max("_t").over(running)).filter(F.col("_kind") == 1)
     prefix = _prefix_max(both.groupBy("_block").agg(F.max("_t").alias("_bmax")))
-    marked = within.join(prefix, "_block", "left").withColumn(
+    marked = within.join(F.broadcast(prefix), "_block", "left").withColumn(
         "watermark", F.greatest(F.col("_run"), F.col("_before")) - F.expr(f"INTERVAL {delay}")
     )
     return marked.drop("_at", "_t", "_kind", "_block", "_run", "_before")

@@ -31,6 +31,15 @@ def test_replay_has_no_python(spark, small_tables):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+@pytest.mark.parametrize("job", [stream_jobs.windowed_state_aqi_per_message, stream_jobs.late_readings_dropped])
+def test_replay_broadcasts_no_messages(spark, small_tables, job):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    plan = _plan(job(spark, small_tables))
+    # Only the latest times before each block of messages are sent to every task.
+    assert "SortMergeJoin" in plan and plan.count("BroadcastHashJoin") == 1
+    assert plan.count("BroadcastExchange") == 1 and "BuildRight" in plan and "BuildLeft" not in plan
+
+
 def test_report_scan_reads_only_needed_columns(spark, small_tables):
     plan = _plan(jobs.state_average_aqi(spark, small_tables))
     schema = plan.split("ReadSchema: ")[1].split("\n")[0]
