@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atmos.llm.frames import written
+from atmos.llm.frames import joined, written
 
 
 def _star(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each node's smallest neighbour or itself (a, least), and ``pairs`` (a, b) joined with it."""
-    least = pairs.groupBy("a").agg(F.min(F.least("a", "b")).alias("least"))
-    return least, pairs.join(least, "a")
+    """Each node's smallest neighbour or itself (a, least), and ``pairs`` (a, b) joined with it.
+
+    The smallest neighbours are written first: Spark can then split the many pairs of
+    one node over several tasks of the join."""
+    least = written(pairs.groupBy("a").agg(F.min(F.least("a", "b")).alias("least")), "nearest")
+    return least, joined(pairs, least, "a")
 
 
 def components(links: DataFrame) -> DataFrame:

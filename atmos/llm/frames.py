@@ -24,5 +24,13 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def joined(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the input, on the executors alone.
+
+    Left to itself, Spark broadcasts a side that looks small in its files; the driver
+    then holds all its rows, several times larger than there."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))

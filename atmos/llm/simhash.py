@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from atmos.llm.components import components
-from atmos.llm.frames import documents, text_or_empty, written
+from atmos.llm.frames import documents, joined, text_or_empty, written
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -87,12 +87,10 @@ def fingerprint_links(prints: DataFrame, radius: int = MAX_BITS) -> DataFrame:
         "bits", F.explode(F.array(*[F.struct(F.lit(i).alias("n"), F.col("bits").bitwiseAND(F.lit(m)).alias("kept")) for i, m in enumerate(covering_masks(radius))])).alias("entry")
     )
     shared = entries.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1").select("entry", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    # Spark takes the entries to be as small as the fingerprints they are made of, and would
-    # broadcast them; the hint keeps them on the executors.
     # A crowded entry is cut into blocks of fingerprints; every two blocks meet in one list.
     own = F.pmod(F.xxhash64("bits"), F.col("blocks")).cast("int")
     met = (
-        entries.join(shared.hint("merge"), "entry")
+        joined(entries, shared, "entry")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .groupBy("entry", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
@@ -119,9 +117,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")
     distinct = written(prints.groupBy("bits").agg(F.min(row).alias("first")), "distinct-fingerprints")
     grouped = components(fingerprint_links(distinct, radius)).withColumnRenamed("node", "bits")
-    named = distinct.join(grouped, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
-    groups = named.groupBy("component").agg(F.min("first").alias("first"))
-    return prints.join(named.drop("first").join(groups, "component"), "bits").select("doc_id", "version", "bits", "first")
+    named = joined(distinct, grouped, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
+    groups = written(named.groupBy("component").agg(F.min("first").alias("first")), "groups")
+    return joined(prints, joined(named.drop("first"), groups, "component"), "bits").select("doc_id", "version", "bits", "first")
 
 
 def as_hex(bits: str = "bits") -> Column:
@@ -141,4 +139,4 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     The row with the smallest doc_id stays; of repeated rows, one."""
     kept = near_duplicate_groups(docs).select(F.col("first.version").alias("version")).distinct()
     rows = docs.select(F.struct("*").alias("row"), _version().alias("version"))
-    return rows.join(kept, "version", "left_semi").dropDuplicates(["version"]).select("row.*")
+    return joined(rows, kept, "version", "left_semi").dropDuplicates(["version"]).select("row.*")

@@ -111,6 +111,16 @@ def test_table_entries_are_not_broadcast(spark):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
+def test_near_duplicates_are_joined_without_broadcasts(spark, odd):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    docs = table(spark, odd)
+    pairs = spark.createDataFrame([(2, 1), (3, 2)], "a long, b long")
+    for found in simhash.near_duplicate_groups(docs), simhash.keep_one_of_each_group(docs), components._star(pairs)[1]:
+        assert found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     got = dict(components.components(links).collect())
